@@ -1,0 +1,113 @@
+"""Relational building blocks whose semantics go beyond a single built-in.
+
+Plain projections, filters, distincts and unions are written directly
+with the DataFrame API in the jobs; the operators here capture rules that
+are easy to get wrong: searched CASE mappings, fallbacks to an Unknown
+member, joined updates that never add rows, and type-aware default fills.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starforge.functions._cols import col_of
+
+
+def map_values(column, mapping: Mapping, default=None) -> Column:
+    """Searched CASE: ``mapping[value]`` for each listed value, else ``default``."""
+    c = col_of(column)
+    out = None
+    for k, v in mapping.items():
+        out = F.when(c == F.lit(k), F.lit(v)) if out is None else out.when(c == F.lit(k), F.lit(v))
+    if out is None:
+        return F.lit(default)
+    return out.otherwise(F.lit(default)) if default is not None else out
+
+
+def default_if_null(column, fallback) -> Column:
+    """Two-argument ``ISNULL``: the value, or ``fallback`` when NULL."""
+    fb = fallback if isinstance(fallback, Column) else F.lit(fallback)
+    return F.coalesce(col_of(column), fb)
+
+
+def fill_defaults(df: DataFrame, text_default: str, numeric: Mapping[str, int]) -> DataFrame:
+    """Fill NULL text with ``text_default``; make ``numeric`` columns integers first.
+
+    A numeric fill on a text column is a silent no-op in Spark, so each
+    column in ``numeric`` is converted with ``try_cast`` before its default
+    is applied.
+    """
+    casted = df.withColumns(
+        {c: F.coalesce(F.expr("try_cast(`{}` AS INT)".format(c)), F.lit(v)) for c, v in numeric.items()}
+    )
+    text_cols = [f.name for f in casted.schema.fields if f.dataType.simpleString() == "string"]
+    return casted.na.fill(text_default, subset=text_cols)
+
+
+def flag_exists(df: DataFrame, other: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add a boolean ``name``: does the row's key occur in ``other``?  Never adds rows."""
+    keys = other.select(*on).distinct().withColumn("__present", F.lit(True))
+    return df.join(keys, list(on), "left").withColumn(
+        name, F.coalesce(F.col("__present"), F.lit(False))
+    ).drop("__present")
+
+
+def lookup_key(
+    df: DataFrame,
+    dim: DataFrame,
+    left_on: Column,
+    dim_on: str,
+    key: str,
+    unknown_key: int,
+    alias: str,
+) -> DataFrame:
+    """Attach ``dim[key]`` as ``alias``, or ``unknown_key`` when nothing matches.
+
+    ``dim_on`` must be unique in ``dim`` so the row count never changes.
+    """
+    d = dim.select(F.col(dim_on).alias("__lk"), F.col(key).alias("__key"))
+    return (
+        df.join(d, left_on == F.col("__lk"), "left")
+        .withColumn(alias, F.coalesce(F.col("__key"), F.lit(unknown_key)))
+        .drop("__lk", "__key")
+    )
+
+
+def update_from(
+    df: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    assignments: Mapping[str, Column],
+    where: Column | None = None,
+) -> DataFrame:
+    """Joined UPDATE: rows with a match (and ``where``) take ``assignments``.
+
+    ``source`` must hold one row per key; rows without a match are kept
+    unchanged, so the row count never changes.  Assignment expressions may
+    name source columns, which are visible during the update only.
+    """
+    src = source.withColumn("__matched", F.lit(True))
+    joined = df.join(src, list(on), "left")
+    hit = F.col("__matched").isNotNull()
+    if where is not None:
+        hit = hit & where
+    updated = joined.withColumns(
+        {c: F.when(hit, expr).otherwise(F.col(c)) for c, expr in assignments.items()}
+    )
+    return updated.select(*df.columns)
+
+
+def unique_keys(df: DataFrame, key: Column, name: str = "key") -> DataFrame:
+    """Values of ``key`` held by exactly one row of ``df``."""
+    return df.groupBy(key.alias(name)).count().filter("count = 1").select(name)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
