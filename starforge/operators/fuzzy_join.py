@@ -9,9 +9,9 @@ left text beyond its own length can never earn, so the score is at most
 ``100 * len(a) / max(len(a), len(b))``.  Pairs whose bound cannot pass the
 threshold are dropped before scoring.
 
-Plan choice: when the smaller distinct side holds at most
-``max_broadcast_rows`` texts it is broadcast and each partition of the other
-side scores against it locally.  Past that size the join becomes an equi-join on a
+Plan choice: when a distinct side holds at most ``max_broadcast_rows``
+texts (the right side is checked first) it is broadcast and each partition
+of the other side scores against it locally.  Past that size the join becomes an equi-join on a
 length band: a left text of length ``n`` can only pass against right texts
 of trimmed length ``<= floor(n * 100 / threshold)`` (or those holding
 ``_``), so the left side is expanded over those lengths and both sides
@@ -57,13 +57,12 @@ def fuzzy_pairs(
     """
     lt = left.select(a).distinct().filter(F.col(a).isNotNull())
     rt = right.select(b).distinct().filter(F.col(b).isNotNull())
-    n_left, n_right = lt.count(), rt.count()
     bound = _bound_ok(a, b, threshold, inclusive)
-    if min(n_left, n_right) <= max_broadcast_rows:
-        if n_right <= n_left:
-            cand = lt.join(F.broadcast(rt), bound)
-        else:
-            cand = F.broadcast(lt).join(rt, bound)
+    # Size checks stop counting one row past the limit.
+    if rt.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        cand = lt.join(F.broadcast(rt), bound)
+    elif lt.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        cand = F.broadcast(lt).join(rt, bound)
     else:
         band = F.floor(F.char_length(F.substring(F.col(a), 1, MAX_SCORED_CHARS)) * 100.0 / threshold)
         lb = lt.withColumn(

@@ -155,3 +155,67 @@ def crime_location_top(spark: SparkSession, root: str) -> DataFrame:
 
 def crime_csv_consolidation(spark: SparkSession, root: str) -> DataFrame:
     return consolidate_street_csv(read_table(spark, root, "crime_lines"), run_dir(spark, "crime_csv"))
+
+
+# ----------------------------------------------- reference SQL (DuckDB dialect)
+
+CRIME_STREET_RECORDS_SQL = """
+WITH l AS (
+    SELECT file_path, line_no, line,
+           list_transform(regexp_extract_all(',' || line, ',("[^"]*"|[^,"]*)', 1),
+               lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                         THEN f[2:length(f) - 1] ELSE f END) AS f
+    FROM crime_lines
+    WHERE regexp_extract(file_path, '([^/]*)$', 1) LIKE '%metropolitan-street.csv' AND line_no > 1
+), t AS (
+    SELECT file_path, line_no, len(f) AS n,
+        nullif(f[1], '') AS crime_id, nullif(f[2], '') AS month, nullif(f[3], '') AS reported_by,
+        nullif(f[4], '') AS falls_within, nullif(f[5], '') AS lon_txt, nullif(f[6], '') AS lat_txt,
+        nullif(f[7], '') AS location, nullif(f[8], '') AS lsoa_code, nullif(f[9], '') AS lsoa_name,
+        nullif(f[10], '') AS crime_type, nullif(f[11], '') AS last_outcome_category,
+        nullif(f[12], '') AS context
+    FROM l
+)
+SELECT file_path, line_no, crime_id, month, reported_by, falls_within,
+       TRY_CAST(lon_txt AS DOUBLE) AS longitude, TRY_CAST(lat_txt AS DOUBLE) AS latitude,
+       location, lsoa_code, lsoa_name, crime_type, last_outcome_category, context
+FROM t
+WHERE n = 12 AND (lon_txt IS NULL OR TRY_CAST(lon_txt AS DOUBLE) IS NOT NULL)
+  AND (lat_txt IS NULL OR TRY_CAST(lat_txt AS DOUBLE) IS NOT NULL)
+"""
+
+_DISTINCT_RECORDS_SQL = CRIME_STREET_RECORDS_SQL.replace(
+    "FROM crime_lines",
+    "FROM (SELECT min(file_path) AS file_path, min(line_no) AS line_no, line"
+    " FROM crime_lines GROUP BY file_path, line)",
+)
+
+CRIME_MONTHLY_COUNTS_SQL = """
+SELECT month, crime_type, count(*) AS crimes FROM ({records}) GROUP BY 1, 2
+""".format(records=_DISTINCT_RECORDS_SQL)
+
+CRIME_OUTCOME_SUMMARY_SQL = """
+WITH c AS (
+    SELECT crime_type, coalesce(last_outcome_category, 'No outcome') AS outcome, count(*) AS crimes
+    FROM ({records}) GROUP BY 1, 2
+)
+SELECT crime_type, outcome, crimes, crimes / sum(crimes) OVER (PARTITION BY crime_type) AS share
+FROM c
+""".format(records=_DISTINCT_RECORDS_SQL)
+
+CRIME_LOCATION_TOP_SQL = """
+WITH c AS (
+    SELECT month, location, count(*) AS crimes FROM ({records})
+    WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND location IS NOT NULL
+      AND location <> 'No Location'
+    GROUP BY 1, 2
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY crimes DESC, location) AS rank FROM c
+)
+SELECT month, rank::INT AS rank, location, crimes FROM r WHERE rank <= 10
+""".format(records=_DISTINCT_RECORDS_SQL)
+
+CRIME_CSV_CONSOLIDATION_SQL = """
+SELECT file_path, line_no, line FROM crime_lines
+WHERE regexp_extract(file_path, '([^/]*)$', 1) LIKE '%metropolitan-street.csv' AND line_no > 1
+"""

@@ -218,28 +218,33 @@ def resolve_referees(raw: DataFrame, masters: DataFrame) -> DataFrame:
     surname`` held by one master only; 3. without ``?``, equal to a surname
     held by one master only; 4. ``score(surname, last word) > 80``;
     5. ``score(initial + surname, first letter + last word) >= 80``.
-    Equality ignores case.  A text takes the first tier that resolves it,
-    which is the same as letting each tier see only unresolved texts; in
-    the fuzzy tiers the best score wins, ties going to the master first by
-    name, then surname.
-
-    The tiers are computed side by side and combined by one aggregation,
-    so the plan stays flat instead of chaining anti-joins tier after tier.
+    Equality ignores case.  Tiers 1-3 are equi-joins computed side by
+    side; a text takes the first of them that resolves it.  Only texts they
+    leave unresolved are scored in tier 4, and only those tier 4 leaves in
+    tier 5, so fuzzy scoring is spent on the few texts that need it.  The
+    small sets of remaining texts are cached between tiers.  In the fuzzy
+    tiers the best score wins, ties going to the master first by name,
+    then surname.
     """
     r = raw.select("raw_referee").distinct().withColumns(
         {
             "__full": F.lower("raw_referee"),
             "__clean": F.lower(F.replace(F.col("raw_referee"), F.lit("?"), F.lit(""))),
-            "__tok": last_token("raw_referee"),
-            "__b": F.concat(F.substring("raw_referee", 1, 1), last_token("raw_referee")),
         }
-    )
+    ).cache()
     m = masters.select("name", "surname")
 
     def tier_rows(df: DataFrame, tier: int, score: Column) -> DataFrame:
         return df.select("raw_referee", "name", "surname", F.lit(tier).alias("tier"),
                          score.alias("score"))
 
+    def best(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("raw_referee")
+            .agg(F.min(F.struct("tier", -F.col("score"), "name", "surname")).alias("__m"))
+            .select("raw_referee", "__m.name", "__m.surname", "__m.tier")
+        )
+
     t1 = tier_rows(
         r.join(m, r.__full == F.lower(F.concat(m.name, F.lit(" "), m.surname))), 1, F.lit(100.0)
     )
@@ -249,18 +254,21 @@ def resolve_referees(raw: DataFrame, masters: DataFrame) -> DataFrame:
     t2 = tier_rows(r.join(by_initial, r.__clean == by_initial.__k), 2, F.lit(100.0))
     by_surname = _unique_master_keys(m, F.lower("surname"))
     t3 = tier_rows(r.join(by_surname, r.__clean == by_surname.__k), 3, F.lit(100.0))
-    t4 = tier_rows(fuzzy_pairs(m, r.select("raw_referee", "__tok"), "surname", "__tok",
-                               REFEREE_THRESHOLD), 4, F.col("score"))
-    m5 = m.withColumn("__a", F.concat(F.substring("name", 1, 1), F.col("surname")))
-    t5 = tier_rows(fuzzy_pairs(m5, r.select("raw_referee", "__b"), "__a", "__b",
-                               REFEREE_THRESHOLD, inclusive=True), 5, F.col("score"))
-    best = (
-        t1.unionByName(t2).unionByName(t3).unionByName(t4).unionByName(t5)
-        .groupBy("raw_referee")
-        .agg(F.min(F.struct("tier", -F.col("score"), "name", "surname")).alias("__m"))
-        .select("raw_referee", "__m.name", "__m.surname", "__m.tier")
+    exact = best(t1.unionByName(t2).unionByName(t3)).cache()
+
+    rest = r.select("raw_referee").join(exact, "raw_referee", "left_anti").withColumn(
+        "__tok", last_token("raw_referee")
+    ).cache()
+    t4 = best(tier_rows(fuzzy_pairs(m, rest, "surname", "__tok", REFEREE_THRESHOLD), 4,
+                        F.col("score"))).cache()
+    rest5 = rest.join(t4, "raw_referee", "left_anti").select("raw_referee").withColumn(
+        "__b", F.concat(F.substring("raw_referee", 1, 1), last_token("raw_referee"))
     )
-    return r.select("raw_referee").join(best, "raw_referee", "left").select(
+    m5 = m.withColumn("__a", F.concat(F.substring("name", 1, 1), F.col("surname")))
+    t5 = best(tier_rows(fuzzy_pairs(m5, rest5, "__a", "__b", REFEREE_THRESHOLD, inclusive=True),
+                        5, F.col("score")))
+    resolved = exact.unionByName(t4).unionByName(t5)
+    return r.select("raw_referee").join(resolved, "raw_referee", "left").select(
         "raw_referee",
         F.col("name").alias("referee_name"),
         F.col("surname").alias("referee_surname"),
@@ -520,14 +528,18 @@ class MatchModel:
         self.referee_list = referees
         self._cache: dict = {}
 
-    def _get(self, name, build):
+    def _get(self, name, build, keep: bool = False):
+        """Build a stage once; ``keep`` caches small, deterministic stages read by several others."""
         if name not in self._cache:
-            self._cache[name] = build()
+            df = build()
+            self._cache[name] = df.cache() if keep else df
         return self._cache[name]
 
     @property
     def conformance(self) -> DataFrame:
-        return self._get("conformance", lambda: build_team_name_conformance(self.stage, self.master))
+        return self._get(
+            "conformance", lambda: build_team_name_conformance(self.stage, self.master), keep=True
+        )
 
     @property
     def clean(self) -> DataFrame:
@@ -540,7 +552,8 @@ class MatchModel:
     @property
     def resolution(self) -> DataFrame:
         return self._get(
-            "resolution", lambda: build_referee_name_resolution(self.clean, self.referees)
+            "resolution", lambda: build_referee_name_resolution(self.clean, self.referees),
+            keep=True,
         )
 
     @property
@@ -553,7 +566,7 @@ class MatchModel:
 
     @property
     def date_dim(self) -> DataFrame:
-        return self._get("date_dim", lambda: build_date_dimension(self.clean))
+        return self._get("date_dim", lambda: build_date_dimension(self.clean), keep=True)
 
     @property
     def fact_rows(self) -> DataFrame:

@@ -72,3 +72,28 @@ def order_day_expansion(spark: SparkSession, root: str) -> DataFrame:
 
 def open_orders_per_day(spark: SparkSession, root: str) -> DataFrame:
     return build_open_orders_per_day(read_table(spark, root, "order_headers"))
+
+
+# ----------------------------------------------- reference SQL (DuckDB dialect)
+
+ORDER_DAY_EXPANSION_SQL = """
+SELECT sales_order_number, order_date, due_date, customer_id, freight, tax_amt, total_due,
+       s.seq::INT AS seq, order_date + to_days(s.seq::INT) AS day
+FROM order_headers,
+LATERAL (SELECT unnest(range(0, greatest(coalesce(
+    date_diff('day', order_date::DATE, due_date::DATE), 0), 0) + 1)) AS seq) AS s
+"""
+
+OPEN_ORDERS_PER_DAY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_headers),
+d AS (
+    SELECT sales_order_number, total_due,
+           unnest(range(0, greatest(coalesce(
+               date_diff('day', order_date::DATE, due_date::DATE), 0), 0) + 1)) AS seq,
+           order_date::DATE AS start
+    FROM o
+)
+SELECT start + seq::INT AS day, count(DISTINCT sales_order_number) AS open_orders,
+       coalesce(sum(total_due), 0)::DECIMAL(38,4) AS total_due
+FROM d GROUP BY 1
+"""

@@ -213,3 +213,64 @@ def person_audited_merge(spark: SparkSession, root: str) -> DataFrame:
         return run_audited_merge(spark, store, read_table(spark, root, "person_changes"))
     except BatchesFailedError as failure:
         return failure.report
+
+
+# ----------------------------------------------- reference SQL (DuckDB dialect)
+
+_APPLIED_SQL = """
+    rows_ AS (SELECT DISTINCT * FROM person_changes WHERE business_entity_id IS NOT NULL),
+    failed AS (SELECT DISTINCT batch_id FROM rows_ GROUP BY batch_id, business_entity_id
+               HAVING count(*) > 1),
+    applied AS (SELECT * FROM rows_ WHERE batch_id NOT IN (SELECT batch_id FROM failed))
+"""
+
+PERSON_UPSERT_SQL = """
+WITH {applied},
+last AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY business_entity_id
+                                                ORDER BY batch_id DESC) AS rn FROM applied)
+    WHERE rn = 1
+)
+SELECT coalesce(p.business_entity_id, l.business_entity_id) AS business_entity_id,
+       CASE WHEN l.business_entity_id IS NULL THEN p.person_type ELSE l.person_type END AS person_type,
+       CASE WHEN l.business_entity_id IS NULL THEN p.title ELSE l.title END AS title,
+       CASE WHEN l.business_entity_id IS NULL THEN p.first_name ELSE l.first_name END AS first_name,
+       CASE WHEN l.business_entity_id IS NULL THEN p.middle_name ELSE l.middle_name END AS middle_name,
+       CASE WHEN l.business_entity_id IS NULL THEN p.last_name ELSE l.last_name END AS last_name,
+       CASE WHEN l.business_entity_id IS NULL THEN p.email_promotion ELSE l.email_promotion END
+           AS email_promotion,
+       CASE WHEN l.business_entity_id IS NULL THEN p.modified_date ELSE l.sent_at END AS modified_date
+FROM persons p FULL OUTER JOIN last l ON p.business_entity_id = l.business_entity_id
+""".format(applied=_APPLIED_SQL)
+
+PERSON_CHANGE_FEED_SQL = """
+WITH {applied}
+SELECT batch_id, business_entity_id,
+       CASE WHEN business_entity_id IN (SELECT business_entity_id FROM persons)
+              OR lag(batch_id) OVER (PARTITION BY business_entity_id ORDER BY batch_id) IS NOT NULL
+            THEN 'UPDATE' ELSE 'INSERT' END AS action,
+       person_type, title, first_name, middle_name, last_name, email_promotion,
+       sent_at AS modified_date
+FROM applied
+""".format(applied=_APPLIED_SQL)
+
+_FEED_ACTIONS_SQL = """
+    SELECT batch_id,
+           CASE WHEN business_entity_id IN (SELECT business_entity_id FROM persons)
+                  OR lag(batch_id) OVER (PARTITION BY business_entity_id ORDER BY batch_id) IS NOT NULL
+                THEN 'UPDATE' ELSE 'INSERT' END AS action
+    FROM applied
+"""
+
+PERSON_BATCH_REPORT_SQL = """
+WITH {applied},
+feed AS ({feed})
+SELECT b.batch_id,
+       CASE WHEN b.batch_id IN (SELECT batch_id FROM failed) THEN 'failed' ELSE 'applied' END AS status,
+       CASE WHEN b.batch_id IN (SELECT batch_id FROM failed) THEN 0
+            ELSE count(CASE WHEN f.action = 'UPDATE' THEN 1 END) END AS updated,
+       CASE WHEN b.batch_id IN (SELECT batch_id FROM failed) THEN 0
+            ELSE count(CASE WHEN f.action = 'INSERT' THEN 1 END) END AS inserted
+FROM (SELECT DISTINCT batch_id FROM person_changes) b LEFT JOIN feed f ON b.batch_id = f.batch_id
+GROUP BY b.batch_id
+""".format(applied=_APPLIED_SQL, feed=_FEED_ACTIONS_SQL)

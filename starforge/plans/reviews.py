@@ -480,3 +480,122 @@ def user_friend_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def review_star_model(spark: SparkSession, root: str) -> DataFrame:
     return build_review_star_model(_t(spark, root, "reviews"), held_out())
+
+
+# ----------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement states a query's expected result over tables registered
+# under their own names; the tests compare the Spark result with it.
+
+CURRENT_REVIEWS_SQL = """
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY review_id
+            ORDER BY useful DESC, user_id DESC, business_id DESC, stars DESC, funny DESC,
+                     cool DESC, text DESC, date DESC) AS rn
+        FROM (SELECT DISTINCT * FROM reviews)
+    ) WHERE rn = 1
+"""
+
+USER_DIMENSION_SQL = """
+SELECT DISTINCT user_id, name AS user_name, review_count, yelping_since, friends, useful, funny,
+       cool, fans, elite, average_stars, compliment_hot, compliment_more, compliment_profile,
+       compliment_cute, compliment_list, compliment_note, compliment_plain, compliment_cool,
+       compliment_funny, compliment_writer, compliment_photos
+FROM review_users
+"""
+
+REVIEW_DETAIL_DIMENSION_SQL = """
+SELECT DISTINCT review_id, stars AS review_stars, useful AS review_useful, funny, cool,
+       text AS review_text, date AS review_date
+FROM reviews
+"""
+
+REVIEW_FACT_SQL = """
+WITH r AS (SELECT DISTINCT review_id, date, business_id, user_id FROM reviews),
+     b AS (SELECT DISTINCT business_id FROM businesses),
+     u AS (SELECT DISTINCT user_id FROM review_users)
+SELECT r.review_id,
+       strptime(r.date, '%Y-%m-%d %H:%M:%S') AS review_date,
+       year(strptime(r.date, '%Y-%m-%d %H:%M:%S'))::INT AS review_year,
+       month(strptime(r.date, '%Y-%m-%d %H:%M:%S'))::INT AS review_month,
+       day(strptime(r.date, '%Y-%m-%d %H:%M:%S'))::INT AS review_day,
+       b.business_id, u.user_id
+FROM r LEFT JOIN b ON r.business_id = b.business_id LEFT JOIN u ON r.user_id = u.user_id
+"""
+
+USER_FRIEND_BRIDGE_SQL = """
+SELECT DISTINCT user_id, friend_id FROM (
+    SELECT user_id, trim(unnest(string_split(friends, ','))) AS friend_id FROM review_users
+) WHERE friend_id <> '' AND friend_id <> 'None'
+"""
+
+ORPHAN_REVIEWS_SQL = """
+WITH r AS (SELECT DISTINCT review_id, business_id, user_id FROM reviews)
+SELECT review_id, business_id, user_id,
+       business_id NOT IN (SELECT business_id FROM businesses) AS missing_business,
+       user_id NOT IN (SELECT user_id FROM review_users) AS missing_user
+FROM r
+WHERE business_id NOT IN (SELECT business_id FROM businesses)
+   OR user_id NOT IN (SELECT user_id FROM review_users)
+"""
+
+BUSINESS_RATING_SUMMARY_SQL = """
+WITH cur AS ({current})
+SELECT c.business_id, n.name, count(*) AS reviews, avg(c.stars) AS avg_stars,
+       min(strptime(c.date, '%Y-%m-%d %H:%M:%S')) AS first_review,
+       max(strptime(c.date, '%Y-%m-%d %H:%M:%S')) AS last_review
+FROM cur c LEFT JOIN (SELECT business_id, min(name) AS name FROM businesses GROUP BY 1) n
+  ON c.business_id = n.business_id
+GROUP BY c.business_id, n.name
+""".format(current=CURRENT_REVIEWS_SQL)
+
+USER_REVIEW_ACTIVITY_SQL = """
+WITH cur AS ({current})
+SELECT user_id, count(*) AS reviews, avg(stars) AS avg_stars_given,
+       sum(useful)::BIGINT AS useful_votes,
+       min(strptime(date, '%Y-%m-%d %H:%M:%S')) AS first_review,
+       max(strptime(date, '%Y-%m-%d %H:%M:%S')) AS last_review
+FROM cur GROUP BY user_id
+""".format(current=CURRENT_REVIEWS_SQL)
+
+MONTHLY_REVIEW_VOLUME_SQL = """
+WITH cur AS ({current})
+SELECT strftime(strptime(date, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month, count(*) AS reviews,
+       avg(stars) AS avg_stars, count(DISTINCT business_id) AS businesses,
+       count(DISTINCT user_id) AS users
+FROM cur GROUP BY 1
+""".format(current=CURRENT_REVIEWS_SQL)
+
+CATEGORY_BUSINESS_COUNTS_SQL = """
+WITH c AS (
+    SELECT DISTINCT business_id, stars, trim(unnest(string_split(categories, ','))) AS category
+    FROM businesses WHERE categories IS NOT NULL
+)
+SELECT category, count(*) AS businesses, avg(stars) AS avg_stars
+FROM c WHERE category <> '' GROUP BY category
+"""
+
+USER_ELITE_YEARS_SQL = """
+SELECT DISTINCT user_id, y::INT AS year FROM (
+    SELECT user_id, trim(unnest(string_split(elite, ','))) AS y FROM review_users
+) WHERE regexp_full_match(y, '[0-9]+')
+"""
+
+BUSINESS_OPEN_HOURS_SQL = """
+WITH d AS (
+    SELECT DISTINCT business_id, w.weekday, w.txt FROM businesses,
+    LATERAL (VALUES ('Monday', hours.Monday), ('Tuesday', hours.Tuesday),
+                    ('Wednesday', hours.Wednesday), ('Thursday', hours.Thursday),
+                    ('Friday', hours.Friday), ('Saturday', hours.Saturday),
+                    ('Sunday', hours.Sunday)) AS w(weekday, txt)
+    WHERE hours IS NOT NULL AND regexp_full_match(w.txt, '[0-9]{1,2}:[0-9]{1,2}-[0-9]{1,2}:[0-9]{1,2}')
+), m AS (
+    SELECT business_id, weekday,
+        (split_part(split_part(txt, '-', 1), ':', 1)::INT * 60
+         + split_part(split_part(txt, '-', 1), ':', 2)::INT) AS opens,
+        (split_part(split_part(txt, '-', 2), ':', 1)::INT * 60
+         + split_part(split_part(txt, '-', 2), ':', 2)::INT) AS closes
+    FROM d
+)
+SELECT business_id, weekday, opens, closes, closes <= opens AS closes_next_day FROM m
+"""
