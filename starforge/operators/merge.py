@@ -22,10 +22,10 @@ class DuplicateSourceKeyError(ValueError):
 
 def check_unique_source(source: DataFrame, on: Sequence[str]) -> None:
     """Raise ``DuplicateSourceKeyError`` when two source rows share a key."""
-    dup = (
-        source.filter(F.greatest(*[F.col(k).isNull() for k in on]) == F.lit(False))
-        .groupBy(*on).count().filter("count > 1").limit(1).collect()
-    )
+    keyed = F.lit(True)
+    for k in on:
+        keyed = keyed & F.col(k).isNotNull()
+    dup = source.filter(keyed).groupBy(*on).count().filter("count > 1").limit(1).collect()
     if dup:
         raise DuplicateSourceKeyError(
             "merge source has several rows for key {}".format({k: dup[0][k] for k in on})
