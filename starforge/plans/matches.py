@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import date_names, date_parts, parse_day_first_date
 from starforge.functions.text import last_token, split_person_name, strip_last_token
 from starforge.operators.fuzzy_join import fuzzy_pairs
-from starforge.operators.keys import global_row_number, rank_within
+from starforge.operators.keys import assign_surrogate_keys, global_row_number, rank_within
 from starforge.operators.reshape import unpivot_roles
 from starforge.session import read_table
 
@@ -578,6 +578,36 @@ class MatchModel:
         )
 
 
+def team_rows(clean: DataFrame) -> DataFrame:
+    """Distinct conformed clubs of the clean matches with their origin."""
+    return clean.select(
+        F.col("home_team").alias("team"), F.col("home_team_origin_location").alias("origin_location")
+    ).union(
+        clean.select(
+            F.col("away_team").alias("team"), F.col("away_team_origin_location").alias("origin_location")
+        )
+    ).filter(F.col("team").isNotNull()).distinct()
+
+
+def merge_team_dimension(
+    existing: DataFrame | None, clean: DataFrame, high_water: int | None = None
+) -> tuple[DataFrame, int]:
+    """Merge the clubs of ``clean`` into a stored team dimension, keeping keys stable.
+
+    Clubs already present keep their id and origin, absent clubs (except
+    Unknown) are deleted, and new clubs get ids after the largest id ever
+    issued, in team order.  Returns the dimension and the new high-water mark.
+    """
+    spark = clean.sparkSession
+    unknown = spark.createDataFrame([(UNKNOWN, UNKNOWN)], "team string, origin_location string")
+    rows = unknown.unionByName(team_rows(clean))
+    order = [F.when(F.col("team") == UNKNOWN, 0).otherwise(1), F.col("team")]
+    table, hwm = assign_surrogate_keys(rows, existing, ["team"], "team_id", order, high_water)
+    return table.withColumn("team_id", F.col("team_id").cast("int")).select(
+        "team_id", "team", "origin_location"
+    ), hwm
+
+
 # ------------------------------------------------------------------- reports
 
 def build_season_standings(fact_rows: DataFrame) -> DataFrame:
@@ -759,3 +789,76 @@ def head_to_head_records(spark: SparkSession, root: str) -> DataFrame:
 def referee_season_discipline(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return build_referee_discipline(m.clean, m.resolution)
+
+
+# ------------------------------------------------------------------ the job
+
+def load_match_warehouse(model: MatchModel, store) -> DataFrame:
+    """Run the whole match load into ``store`` and return readable fact rows.
+
+    Replaces the clean match and clean referee tables; merges the team and
+    referee dimensions so stored keys survive (new members get keys after
+    the highest ever issued); writes result, venue, date and match
+    dimensions and the team match fact; publishes reporting views.  On
+    unchanged input a rerun reproduces every table and key.
+    """
+    spark = model.spark
+    store.write("clean_matches", model.clean.join(
+        model.resolution.select(F.col("raw_referee"), "referee_name", "referee_surname"),
+        F.trim(model.clean.referee) == F.col("raw_referee"), "left",
+    ).drop("raw_referee"))
+    store.write("clean_referees", model.referees)
+    team_meta = store.meta("team_dimension")
+    teams, team_hwm = merge_team_dimension(store.read("team_dimension"), model.clean,
+                                           team_meta.get("high_water"))
+    teams = store.write("team_dimension", teams, {"high_water": team_hwm})
+    ref_rows = spark.createDataFrame([(UNKNOWN, UNKNOWN)], "referee_name string, referee_surname string")
+    ref_rows = ref_rows.unionByName(model.referees.select(
+        F.col("name").alias("referee_name"), F.col("surname").alias("referee_surname")))
+    ref_meta = store.meta("referee_dimension")
+    refs, ref_hwm = assign_surrogate_keys(
+        ref_rows, store.read("referee_dimension"), ["referee_name", "referee_surname"], "referee_id",
+        [F.when(F.col("referee_name") == UNKNOWN, 0).otherwise(1), F.col("referee_name"),
+         F.col("referee_surname")],
+        ref_meta.get("high_water"),
+    )
+    refs = store.write("referee_dimension", refs.withColumn("referee_id", F.col("referee_id").cast("int")),
+                       {"high_water": ref_hwm})
+    store.write("result_dimension", build_result_dimension(spark))
+    store.write("venue_dimension", build_venue_dimension(spark))
+    dates = store.write("date_dimension", model.date_dim)
+    store.write("match_dimension", build_match_dimension(model.clean))
+    for name in ("team_dimension", "referee_dimension", "result_dimension", "venue_dimension",
+                 "date_dimension", "match_dimension"):
+        store.read(name).createOrReplaceTempView(name)
+    fact = build_fact_rows(model.clean, model.resolution, teams, refs, dates)
+    store.write("team_match_fact", fact.select(*FACT_COLUMNS))
+    return spark.sql(TEAM_MATCH_REPORT_VIEW)
+
+
+# Reporting view: the fact joined to its dimensions with readable names.
+TEAM_MATCH_REPORT_VIEW = """
+SELECT m.match_date, m.season, m.division, t.team, o.team AS opposition, v.venue,
+       CASE WHEN r.referee_id = 1 THEN 'Unknown'
+            ELSE concat(r.referee_name, ' ', r.referee_surname) END AS referee,
+       ft.result_code AS full_time_result, ht.result_code AS half_time_result,
+       f.full_time_points, f.half_time_points, f.full_time_goals, f.half_time_goals, f.corners,
+       f.fouls_committed, f.shots, f.shots_on_target, f.yellow_cards, f.red_cards
+FROM team_match_fact f
+JOIN match_dimension m ON f.match_id = m.match_id
+JOIN team_dimension t ON f.team_id = t.team_id
+JOIN team_dimension o ON f.opposition_team_id = o.team_id
+JOIN venue_dimension v ON f.venue_id = v.venue_id
+JOIN referee_dimension r ON f.referee_id = r.referee_id
+JOIN result_dimension ft ON f.full_time_result_id = ft.result_id
+JOIN result_dimension ht ON f.half_time_result_id = ht.result_id
+"""
+
+
+def match_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the staged tables under ``root`` into a fresh warehouse store."""
+    from starforge.session import run_dir
+    from starforge.sources.store import TableStore
+
+    store = TableStore(spark, run_dir(spark, "match_warehouse"))
+    return load_match_warehouse(_model(spark, root), store)

@@ -599,3 +599,44 @@ WITH d AS (
 )
 SELECT business_id, weekday, opens, closes, closes <= opens AS closes_next_day FROM m
 """
+
+
+# ------------------------------------------------------------------ the job
+
+STAR_TABLES = [
+    "user_dimension", "business_dimension", "review_detail_dimension", "review_fact",
+    "user_friend_bridge",
+]
+
+
+def export_review_star(
+    users: DataFrame, businesses: DataFrame, reviews: DataFrame, out_root: str
+) -> DataFrame:
+    """Write the five star datasets under ``out_root`` (replacing them) and count their rows."""
+    from starforge.sources.files import write_parquet_tables
+
+    tables = {
+        "user_dimension": build_user_dimension(users),
+        "business_dimension": build_business_dimension(businesses),
+        "review_detail_dimension": build_review_detail_dimension(reviews),
+        "review_fact": build_review_fact(reviews, businesses, users),
+        "user_friend_bridge": build_user_friend_bridge(users),
+    }
+    stored = write_parquet_tables(tables, out_root)
+    counts = None
+    for name in STAR_TABLES:
+        one = stored[name].groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("dataset"), "rows"
+        )
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
+def review_star_export(spark: SparkSession, root: str) -> DataFrame:
+    """Read the three record sets with declared schemas and export the star to a fresh folder."""
+    from starforge.session import run_dir
+
+    users = spark.read.schema(USER_SCHEMA).parquet(root + "/review_users.parquet")
+    businesses = spark.read.schema(BUSINESS_SCHEMA).parquet(root + "/businesses.parquet")
+    reviews = spark.read.schema(REVIEW_SCHEMA).parquet(root + "/reviews.parquet")
+    return export_review_star(users, businesses, reviews, run_dir(spark, "review_star"))
