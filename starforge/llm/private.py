@@ -135,13 +135,15 @@ def score(model: GBTClassificationModel | None, fields: Column) -> Column:
 def learn(docs: DataFrame, key: str, text: str) -> tuple[GBTClassificationModel | None, dict[str, float]]:
     """Trees and each kind's threshold; no model when the sample lacks one of the classes."""
     count = docs.count()
-    sample = docs.filter(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(count // SAMPLE_DOCS + 1)) == 0)
+    # Stored first, so that the costly searches run over the sample alone.
+    picked = docs.filter(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(count // SAMPLE_DOCS + 1)) == 0)
+    sample = materialize(picked.select(key, text))
     rows = sample.select(F.col(key).alias("key"), F.concat(*plain_spans(F.col(text)).values()).alias("plain"), candidates(F.col(text)).alias("found"))
     rows = rows.select("key", "plain", F.explode("found").alias("c"))
     strict = F.exists("plain", lambda p: _overlaps(p, F.col("c"))) | (
         (F.col("c.kind") == "secret") & ((F.col("c.assigned") > 0) | F.col("c.value").rlike("^(AKIA|ghp_|sk-|xox)"))
     )
-    examples = materialize(rows.select("key", "c.kind", *["c." + f for f in FEATURES], strict.cast("double").alias("label")).coalesce(4))
+    examples = materialize(rows.select("key", "c.kind", *["c." + f for f in FEATURES], strict.cast("double").alias("label"))).coalesce(4)
     if examples.select("label").distinct().count() < 2:
         return None, {}
     half = F.pmod(F.xxhash64("key"), F.lit(2)) == 0

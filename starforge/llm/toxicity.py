@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from starforge.llm.words import ALPHANUMERIC, Words, find_words, text_slices
 from starforge.session import read_table
@@ -284,7 +285,7 @@ def score_texts(docs: DataFrame, text: str, net: Network, name: str = "score") -
                 part = batch.slice(row, end - row)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made)], [*batch.schema.names, name])
 
-    return docs.mapInArrow(score, docs.schema.add(name, "double"))
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def in_held_out(key: Column) -> Column:
