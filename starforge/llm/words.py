@@ -28,6 +28,8 @@ _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).asty
 
 SLICE_BYTES = 2 << 20  # text handled at once, which bounds the temporary arrays
 
+_SEGMENT = 1 << 18  # values hashed from one running sum
+
 _RANDOM = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASES = (0x9E3779B97F4A7C13, 0xC2B2AE3D27D4EB4B, 0xD6E8FEB86659FD93)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -57,19 +59,33 @@ def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return held
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Polynomial hash of values[start:end] for each range, from one running sum."""
-    up, down = _power_tables(base, len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return (sums[ends] - sums[starts]) * down[starts]
+def _range_hashes(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int, table: np.ndarray | None = None
+) -> np.ndarray:
+    """Polynomial hash of values[start:end], looked up in ``table`` if given, for ascending ranges.
+
+    A running sum over one segment at a time serves all ranges in it, so that memory stays small.
+    """
+    out, row = np.empty(len(starts), np.uint64), 0
+    while row < len(starts):
+        low = starts[row]
+        end = max(row + 1, int(np.searchsorted(ends, low + _SEGMENT, side="right")))
+        part = values[low : ends[end - 1]]
+        part = part if table is None else table[part]
+        up, down = _power_tables(base, len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * up[: len(part)], out=sums[1:])
+        first = starts[row:end] - low
+        out[row:end] = (sums[ends[row:end] - low] - sums[first]) * down[first]
+        row = end
+    return out
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Two independent 64-bit hashes, never both zero, for each range of bytes."""
     size = (ends - starts).astype(np.uint64)
     return np.stack(
-        [mix(_range_hashes(table[data], starts, ends, base) + size)
+        [mix(_range_hashes(data, starts, ends, base, table) + size)
          for table, base in ((_RANDOM, _BASES[0]), (_RANDOM[::-1], _BASES[1]))], axis=1
     )
 
@@ -89,7 +105,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash per word."""
-        h = _range_hashes(_RANDOM[self.data], self.starts, self.ends, _BASES[0])
+        h = _range_hashes(self.data, self.starts, self.ends, _BASES[0], _RANDOM)
         return mix(h + (self.ends - self.starts).astype(np.uint64))
 
     def grams(self, hashes: np.ndarray, n: int, family: int = 1) -> np.ndarray:
