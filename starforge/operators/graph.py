@@ -132,4 +132,6 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError("ranks did not converge in {} rounds".format(max_rounds))
     return ranks.select(F.col("n").alias(node), F.col("r").alias("rank"))

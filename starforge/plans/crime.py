@@ -33,8 +33,9 @@ def is_street_file(path) -> Column:
 
 
 def street_lines(lines: DataFrame) -> DataFrame:
-    """Non-header lines of the street files."""
-    return lines.filter(is_street_file("file_path") & (F.col("line_no") > 1))
+    """Non-header lines of the street files, each ``(file_path, line_no)`` once."""
+    found = lines.filter(is_street_file("file_path") & (F.col("line_no") > 1))
+    return found.dropDuplicates(["file_path", "line_no"])
 
 
 def split_csv_line(line) -> Column:
@@ -118,7 +119,7 @@ def consolidate_street_csv(lines: DataFrame, out_dir: str, file_name: str = "str
     header = street.filter(F.col("line_no") == 1).agg(
         F.min_by("line", "file_path").alias("line")
     ).select(F.lit("").alias("file_path"), F.lit(0).alias("line_no"), "line")
-    kept = street.filter(F.col("line_no") > 1).select("file_path", "line_no", "line")
+    kept = street_lines(lines).select("file_path", "line_no", "line")
     ordered = header.filter(F.col("line").isNotNull()).unionByName(kept).orderBy("file_path", "line_no")
     staging = out_dir.rstrip("/") + "/_staging"
     ordered.select("line").coalesce(1).write.mode("overwrite").text(staging)
@@ -165,7 +166,7 @@ WITH l AS (
            list_transform(regexp_extract_all(',' || line, ',("[^"]*"|[^,"]*)', 1),
                lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                          THEN f[2:length(f) - 1] ELSE f END) AS f
-    FROM crime_lines
+    FROM (SELECT DISTINCT file_path, line_no, line FROM crime_lines)
     WHERE regexp_extract(file_path, '([^/]*)$', 1) LIKE '%metropolitan-street.csv' AND line_no > 1
 ), t AS (
     SELECT file_path, line_no, len(f) AS n,
@@ -185,9 +186,9 @@ WHERE n = 12 AND (lon_txt IS NULL OR TRY_CAST(lon_txt AS DOUBLE) IS NOT NULL)
 """
 
 _DISTINCT_RECORDS_SQL = CRIME_STREET_RECORDS_SQL.replace(
-    "FROM crime_lines",
+    "FROM (SELECT DISTINCT file_path, line_no, line FROM crime_lines)",
     "FROM (SELECT min(file_path) AS file_path, min(line_no) AS line_no, line"
-    " FROM crime_lines GROUP BY file_path, line)",
+    " FROM (SELECT DISTINCT file_path, line_no, line FROM crime_lines) GROUP BY file_path, line)",
 )
 
 CRIME_MONTHLY_COUNTS_SQL = """
@@ -216,6 +217,6 @@ SELECT month, rank::INT AS rank, location, crimes FROM r WHERE rank <= 10
 """.format(records=_DISTINCT_RECORDS_SQL)
 
 CRIME_CSV_CONSOLIDATION_SQL = """
-SELECT file_path, line_no, line FROM crime_lines
+SELECT file_path, line_no, line FROM (SELECT DISTINCT file_path, line_no, line FROM crime_lines)
 WHERE regexp_extract(file_path, '([^/]*)$', 1) LIKE '%metropolitan-street.csv' AND line_no > 1
 """

@@ -194,14 +194,14 @@ def build_review_detail_dimension(reviews: DataFrame) -> DataFrame:
 
 
 def build_review_fact(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
-    """Review id, date and its parts, and the business and user ids found in their tables.
+    """One row per distinct review record: id, date and its parts, and the ids found in their tables.
 
     Ids missing from their table become NULL (the review is kept).  The
     lookups join against distinct id lists, so repeated master rows never
     multiply reviews; a business holding a large share of reviews is split
     by adaptive skew-join handling.
     """
-    rows = reviews.select("review_id", "date", "business_id", "user_id").distinct()
+    rows = reviews.distinct().select("review_id", "date", "business_id", "user_id")
     biz = businesses.select(F.col("business_id").alias("__b")).distinct()
     usr = users.select(F.col("user_id").alias("__u")).distinct()
     ts = parse_timestamp("date", DATE_FORMAT)
@@ -246,7 +246,7 @@ def build_orphan_reviews(reviews: DataFrame, businesses: DataFrame, users: DataF
 
 def build_business_rating_summary(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per reviewed business: count, mean stars, first and last review and its name."""
-    cur = current_reviews(reviews).withColumn("__ts", parse_timestamp("date", DATE_FORMAT))
+    cur = current_reviews(reviews.drop("text")).withColumn("__ts", parse_timestamp("date", DATE_FORMAT))
     agg = cur.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("stars").alias("avg_stars"),
@@ -261,7 +261,7 @@ def build_business_rating_summary(reviews: DataFrame, businesses: DataFrame) ->
 
 def build_user_review_activity(reviews: DataFrame) -> DataFrame:
     """Per reviewing user: count, mean stars given, useful votes, first and last review."""
-    cur = current_reviews(reviews).withColumn("__ts", parse_timestamp("date", DATE_FORMAT))
+    cur = current_reviews(reviews.drop("text")).withColumn("__ts", parse_timestamp("date", DATE_FORMAT))
     return cur.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("stars").alias("avg_stars_given"),
@@ -273,7 +273,7 @@ def build_user_review_activity(reviews: DataFrame) -> DataFrame:
 
 def build_monthly_review_volume(reviews: DataFrame) -> DataFrame:
     """Per month: reviews, mean stars, distinct businesses and users."""
-    cur = current_reviews(reviews).withColumn(
+    cur = current_reviews(reviews.drop("text")).withColumn(
         "month", F.date_format(parse_timestamp("date", DATE_FORMAT), "yyyy-MM")
     )
     return cur.groupBy("month").agg(
@@ -351,11 +351,12 @@ def build_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def build_business_reviewer_estimate(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per business (1% relative error)."""
-    return reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("reviewers")
-    )
+def build_business_reviewer_estimate(reviews: DataFrame) -> DataFrame:
+    """Distinct reviewers per business.
+
+    Counted exactly: a sketch only bounds its usual error, and most businesses have few reviewers.
+    """
+    return reviews.groupBy("business_id").agg(F.count_distinct("user_id").alias("reviewers"))
 
 
 def build_friend_graph_components(users: DataFrame) -> DataFrame:
@@ -511,7 +512,7 @@ FROM reviews
 """
 
 REVIEW_FACT_SQL = """
-WITH r AS (SELECT DISTINCT review_id, date, business_id, user_id FROM reviews),
+WITH r AS (SELECT review_id, date, business_id, user_id FROM (SELECT DISTINCT * FROM reviews)),
      b AS (SELECT DISTINCT business_id FROM businesses),
      u AS (SELECT DISTINCT user_id FROM review_users)
 SELECT r.review_id,

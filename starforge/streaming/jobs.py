@@ -80,7 +80,7 @@ def review_daily_count_handler(store: TableStore, order: str):
     """Count each review id once, in the business and day of its first arriving version."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _already_done(store, "review_daily_counts", epoch):
+        if _already_done(store, "review_first_versions", epoch):
             return
         seen = store.read("review_first_versions")
         firsts = batch.groupBy("review_id").agg(
@@ -88,30 +88,17 @@ def review_daily_count_handler(store: TableStore, order: str):
         ).select("review_id", "__v.*")
         if seen is not None:
             firsts = firsts.join(seen.select("review_id"), "review_id", "left_anti")
-        firsts = firsts.withColumn("day", F.to_date(F.substring("date", 1, 10))).cache()
-        new_counts = firsts.groupBy("business_id", "day").agg(
-            F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("stars_sum")
-        )
-        counts = store.read("review_daily_counts")
-        if counts is not None:
-            new_counts = counts.unionByName(new_counts).groupBy("business_id", "day").agg(
-                F.sum("reviews").alias("reviews"), F.sum("stars_sum").alias("stars_sum")
-            )
-        seen_rows = firsts.select("review_id", "business_id", "date", "stars")
-        store.write("review_first_versions",
-                    seen_rows if seen is None else seen.unionByName(seen_rows), {EPOCH: epoch})
-        store.write("review_daily_counts", new_counts, {EPOCH: epoch})
-        firsts.unpersist()
+        rows = firsts.select("review_id", "business_id", "date", "stars")
+        store.write("review_first_versions", rows if seen is None else seen.unionByName(rows), {EPOCH: epoch})
 
     return handle
 
 
 def daily_counts_view(store: TableStore) -> DataFrame:
-    """The published daily counts with their mean stars."""
-    counts = store.read("review_daily_counts")
-    return counts.select(
-        "business_id", "day", F.col("reviews").cast("long"),
-        (F.col("stars_sum") / F.col("reviews")).alias("avg_stars"),
+    """Reviews and their mean stars per business and day, counted from the stored first versions."""
+    firsts = store.read("review_first_versions").withColumn("day", F.to_date(F.substring("date", 1, 10)))
+    return firsts.groupBy("business_id", "day").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars")
     )
 
 
@@ -157,19 +144,22 @@ def match_clean_handler(store: TableStore, master: DataFrame):
 # ------------------------------------------------------------------ persons
 
 def person_batch_handler(store: TableStore):
-    """Apply the change batches of each micro-batch that were not applied before."""
+    """Keep the person master equal to the first master with all change batches seen so far.
+
+    Changes are stored first and applied as a set, so a batch that arrives in several
+    micro-batches is still judged and applied as one, and a stop between two writes loses nothing.
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        meta = store.meta("persons")
-        if meta.get(EPOCH, -1) >= epoch:
-            return
-        last_batch = meta.get("last_batch_id", -1)
-        fresh = batch.filter(F.col("batch_id") > F.lit(last_batch))
-        top = fresh.agg(F.max("batch_id")).first()[0]
-        if top is None:
+        if _already_done(store, "persons", epoch):
             return
-        current = store.read("persons")
-        updated = build_person_upsert(current, fresh).select(*PERSON_COLUMNS)
-        store.write("persons", updated, {EPOCH: epoch, "last_batch_id": int(top)})
+        first = store.read("persons_before_stream")
+        if first is None:
+            first = store.write("persons_before_stream", store.read("persons"))
+        if not _already_done(store, "person_change_log", epoch):
+            log = store.read("person_change_log")
+            store.write("person_change_log", batch if log is None else log.unionByName(batch), {EPOCH: epoch})
+        updated = build_person_upsert(first, store.read("person_change_log")).select(*PERSON_COLUMNS)
+        store.write("persons", updated, {EPOCH: epoch})
 
     return handle
