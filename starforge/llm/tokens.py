@@ -150,7 +150,7 @@ def _encoder(definition: str) -> PieceEncoder:
     return _encoders[definition]
 
 
-def train_dictionary(docs: DataFrame, key: str, text: str, definition: str, end_id: int) -> bytes:
+def train_dictionary(docs: DataFrame, key: str, text: str, encoder: PieceEncoder, end_id: int) -> bytes:
     """A zstandard dictionary from the ids of a bounded sample of documents."""
     count = docs.count()
     picked = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter(
@@ -158,7 +158,7 @@ def train_dictionary(docs: DataFrame, key: str, text: str, definition: str, end_
         & (F.octet_length("text") <= SAMPLE_BYTES)
     )
     texts = [r.text for r in picked.orderBy("key", "text").limit(2 * SAMPLE_DOCS).collect()]
-    encoder, samples = PieceEncoder(definition), []
+    samples: list[bytes] = []
     for _, _, data, offsets in text_slices(pa.array(texts, pa.string())):
         ids, edges = encoder.encode(data, offsets)
         samples += [np.append(ids[a:b], encoder.kind(end_id)).tobytes() for a, b in zip(edges[:-1], edges[1:])]
@@ -175,9 +175,10 @@ def write_tokens(
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    dictionary = train_dictionary(docs, key, text, definition, end_id)
+    encoder = PieceEncoder(definition)
+    dictionary, width = train_dictionary(docs, key, text, encoder, end_id), np.dtype(encoder.kind).itemsize
+    del encoder
     name = xxhash.xxh64(dictionary).intdigest() >> 1
-    width = np.dtype(PieceEncoder(definition).kind).itemsize
     spark.createDataFrame([(name, bytearray(dictionary), width)], "dictionary long, content binary, id_bytes int").coalesce(
         1
     ).write.parquet(folder + "/dictionary")

@@ -37,7 +37,7 @@ STEPS = 100
 _ROWS = 1 << 14  # of each embedding table
 _WIDTH = 8  # of an embedding
 _STATE = 8  # of the network in each direction
-_SCORED = 4096  # windows scored at once
+_SCORED = 1024  # windows scored at once
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
