@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import read_table
+from starforge.session import materialize, read_table
 
 SPAN = 2
 SPACING = 4
@@ -68,7 +68,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     seen = _chunks(rows, with_text=False)
     first = F.min(F.struct("row", "n")).alias("first")
     repeated = seen.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), first).filter("times > 1").select("hash", "first")
-    again = _chunks(rows, with_text=True).join(repeated, "hash")
+    # Stored once: both the first copies and the others come from it.
+    again = materialize(_chunks(rows, with_text=True).join(repeated, "hash"))
     is_first = F.struct("row", "n") == F.col("first")
     original = again.filter(is_first).groupBy("hash").agg(F.first("content").alias("original"))
     equal = again.filter(~is_first).join(original, "hash").filter(F.col("content") == F.col("original"))
