@@ -2,12 +2,15 @@
 
 A document's lines are cut into chunks where a hash rolling over ``SPAN`` line hashes says so,
 about every ``SPACING`` lines.  Boundaries therefore depend on nearby lines alone: text put in
-front of a passage shifts it without changing its chunks.  Chunks of two lines or more whose
-hash occurs again anywhere are compared byte by byte with the first of their kind, by key and
-place, and removed where they are equal.
+front of a passage shifts it without changing its chunks.  A chunk of two lines or more that
+occurs again anywhere stays at its first place, by key and line, and goes everywhere else.
 
-Hashes are counted before any text moves, and only repeated chunks are compared.  Null and empty
-texts have no lines.  Rows that share a key are told apart by their texts.
+Chunks are counted by hash.  Then the bytes behind each repeated hash are compared: each task
+reduces them to its distinct contents before they move, so a common chunk costs one copy per
+task.  Should one hash ever stand for different contents, its chunks all stay.
+
+Null and empty texts have no lines.  Rows that share a key are told apart by their texts, and
+rows alike in both are one document.
 """
 
 from __future__ import annotations
@@ -19,13 +22,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import materialize, read_table
+from starforge.session import read_table, run_dir
 
 SPAN = 2
 SPACING = 4
 LONGEST = 64  # lines of a chunk
 
 
+def chunk_hash(content: bytes) -> bytes:
+    return xxhash.xxh3_128_digest(content)
+
+
 def cut_lines(lines: list[bytes]) -> list[tuple[int, int]]:
     """(first line, end line) of each content-defined chunk."""
     hashes = [xxhash.xxh64_intdigest(x) for x in lines]
@@ -38,43 +45,57 @@ def cut_lines(lines: list[bytes]) -> list[tuple[int, int]]:
     return out
 
 
-def _chunks(docs: DataFrame, with_text: bool) -> DataFrame:
-    """Multi-line chunks ``(row, n, hash, tail)`` of ``(row, text)``; ``tail`` is a second hash or the chunk's bytes."""
+def _chunks(docs: DataFrame) -> DataFrame:
+    """Multi-line chunks ``(row, start, stop, hash)`` of ``(row, text)``; ``stop`` is the line behind the chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, hashes, content = [], [], [], []
+            rows, starts, stops, hashes = [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 lines = (text.as_py() or "").encode().split(b"\n")
-                for n, (s, e) in enumerate(cut_lines(lines)):
-                    if e - s > 1:
-                        whole = b"\n".join(lines[s:e])
+                for start, stop in cut_lines(lines):
+                    if stop - start > 1:
                         rows.append(i)
-                        places.append(n)
-                        hashes.append(xxhash.xxh3_128_digest(whole))
-                        content.append(whole if with_text else None)
+                        starts.append(start)
+                        stops.append(stop)
+                        hashes.append(chunk_hash(b"\n".join(lines[start:stop])))
             yield pa.RecordBatch.from_arrays([
-                batch.column("row").take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
-                pa.array(hashes, pa.binary()), pa.array(content, pa.binary()),
-            ], ["row", "n", "hash", "content"])
+                batch.column("row").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()),
+                pa.array(stops, pa.int32()), pa.array(hashes, pa.binary()),
+            ], ["row", "start", "stop", "hash"])
+
+    return docs.mapInArrow(run, "row {}, start int, stop int, hash binary".format(docs.schema["row"].dataType.simpleString()))
+
 
-    return docs.mapInArrow(run, "row {}, n int, hash binary, content binary".format(docs.schema["row"].dataType.simpleString()))
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct ``(hash, content)`` of the chunks listed beside each text."""
+    for batch in batches:
+        found = set()
+        for text, chunks in zip(batch.column("text"), batch.column("chunks").to_pylist()):
+            lines = text.as_py().encode().split(b"\n")
+            found.update((c["hash"], b"\n".join(lines[c["start"] : c["stop"]])) for c in chunks)
+        hashes, contents = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.binary()), pa.array(contents, pa.binary())], ["hash", "content"])
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``key``, ``n_lines``, ``n_removed`` and ``kept``, the lines left."""
+    spark = docs.sparkSession
     named = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("copy"))
     rows = docs.select(named.alias("row"), F.col(text).alias("text"))
-    seen = _chunks(rows, with_text=False)
-    first = F.min(F.struct("row", "n")).alias("first")
-    repeated = seen.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), first).filter("times > 1").select("hash", "first")
-    # Stored once: both the first copies and the others come from it.
-    again = materialize(_chunks(rows, with_text=True).join(repeated, "hash"))
-    is_first = F.struct("row", "n") == F.col("first")
-    original = again.filter(is_first).groupBy("hash").agg(F.first("content").alias("original"))
-    equal = again.filter(~is_first).join(original, "hash").filter(F.col("content") == F.col("original"))
-    gone = equal.groupBy("row").agg(F.collect_set("n").alias("gone"))
-    joined = rows.join(gone, "row", "left")
+    # Stored, because they are read to count and again to find the places.
+    stored = run_dir(spark, "lines")
+    _chunks(rows).write.parquet(stored)
+    seen = spark.read.parquet(stored)
+    place = F.struct("row", "start")
+    repeated = seen.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("first")).filter("times > 1")
+    places = seen.join(repeated.select("hash", "first"), "hash").withColumn("is_first", place == F.col("first"))
+
+    listed = places.groupBy("row").agg(F.collect_list(F.struct("start", "stop", "hash")).alias("chunks"))
+    contents = rows.join(listed, "row").select("text", "chunks").mapInArrow(_contents, "hash binary, content binary")
+    unequal = contents.distinct().groupBy("hash").count().filter("count > 1").select("hash")
+    later = places.filter(~F.col("is_first")).join(unequal, "hash", "left_anti")
+    gone = later.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("gone"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +103,11 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
             for value, chunks in zip(batch.column("text"), batch.column("gone").to_pylist()):
                 text_ = value.as_py() or ""
                 lines = text_.encode().split(b"\n") if text_ else []
-                chunks = set(chunks or ())
-                out = [x for n, (s, e) in enumerate(cut_lines(lines)) if n not in chunks for x in lines[s:e]]
                 total.append(len(lines))
-                removed.append(len(lines) - len(out))
-                kept.append(b"\n".join(out).decode())
+                for c in sorted(chunks or (), key=lambda c: -c["start"]):
+                    del lines[c["start"] : c["stop"]]
+                removed.append(total[-1] - len(lines))
+                kept.append(b"\n".join(lines).decode())
             keys = batch.column("row").field("key")
             yield pa.RecordBatch.from_arrays(
                 [keys, pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
@@ -94,7 +115,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
             )
 
     kind = docs.schema[key].dataType.simpleString()
-    out = joined.mapInArrow(keep, "key {}, n_lines long, n_removed long, kept string".format(kind))
+    out = rows.join(gone, "row", "left").mapInArrow(keep, "key {}, n_lines long, n_removed long, kept string".format(kind))
     return out.withColumnRenamed("key", key)
 
 

@@ -15,7 +15,8 @@ import xxhash
 
 from starforge.llm.decontaminate import decontaminate, find_contamination
 from starforge.llm.licenses import scan_licenses
-from starforge.llm.lines import drop_repeated_lines
+from starforge.llm import lines as line_groups
+from starforge.llm.lines import cut_lines, drop_repeated_lines
 from starforge.llm.mixing import mix_sources, pareto_mix, share_targets
 from starforge.llm.private import find_private
 from starforge.llm.simhash import allocate_thresholds, near_duplicates
@@ -136,6 +137,36 @@ def test_thresholds_share_out_the_distance():
     assert sum(t + 1 for t in chosen) == 3 and cost == 4 and chosen == [0, -1, 1]
 
 
+def line_documents():
+    rng = random.Random(11)
+    line = lambda: "line {}".format(rng.randint(0, 100_000))
+    passages = [[line() for _ in range(rng.randint(3, 30))] for _ in range(5)]
+    made = [[x for _ in range(4) for x in (*rng.choice(passages), *(line() for _ in range(rng.randint(0, 9))))] for _ in range(30)]
+    return ["\n".join(x) for x in made] + [None, "", "\n\n\n", "one", "a\r\nb\r\n"]
+
+
+def test_repeated_lines_match_a_plain_version(spark):
+    texts, seen, expected = line_documents(), set(), {}
+    for i, text in enumerate(texts):
+        lines, kept = text.split("\n") if text else [], []
+        for start, stop in cut_lines([x.encode() for x in lines]):
+            chunk = tuple(lines[start:stop])
+            if stop - start == 1 or chunk not in seen:
+                kept += chunk
+            seen.add(chunk)
+        expected[i] = (len(lines), len(lines) - len(kept), "\n".join(kept))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.kept) for r in drop_repeated_lines(docs).collect()}
+    assert got == expected and any(n for _, n, _ in got.values())
+    assert drop_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_lines_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
+    monkeypatch.setattr(line_groups, "chunk_hash", lambda content: b"one for all")
+    docs = spark.createDataFrame([(i, "\n".join("{} {}".format(i, n) for n in range(50))) for i in range(4)], "doc_id long, text string")
+    assert {r.n_removed for r in drop_repeated_lines(docs).collect()} == {0}
+
+
 def test_repeated_lines_go_once_a_first_copy_is_kept(spark):
     block = "\n".join("shared line {}".format(i) for i in range(40))
     rows = [(1, "a\nb\n" + block), (2, "other\n" + block + "\nend"), (3, "single"), (4, None), (5, "")]
