@@ -39,14 +39,18 @@ def street_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_csv_line(line) -> Column:
-    """Fields of one CSV line; quoted fields may hold commas and lose their quotes."""
+    """Fields of one CSV line; quoted fields may hold commas and lose their quotes.
+
+    NULL where the fields leave out part of the line, as a stray or unclosed quote makes them do.
+    """
     line = line if isinstance(line, Column) else F.col(line)
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.transform(
+    fields = F.transform(
         raw,
         lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
                          F.substring(f, 2, F.length(f) - 2)).otherwise(f),
     )
+    return F.when(F.array_join(raw, ",") == line, fields)
 
 
 def parse_street_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -59,7 +63,7 @@ def parse_street_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     lon = F.expr("try_cast(__lon AS DOUBLE)")
     lat = F.expr("try_cast(__lat AS DOUBLE)")
     typed = parsed.select(
-        "file_path", "line_no", "line", F.size("__f").alias("__n"),
+        "file_path", "line_no", "line", F.coalesce(F.size("__f"), F.lit(0)).alias("__n"),
         *[v.alias(k) for k, v in fields.items() if k not in ("longitude", "latitude")],
         fields["longitude"].alias("__lon"), fields["latitude"].alias("__lat"),
     ).withColumns({"longitude": lon, "latitude": lat})
@@ -94,6 +98,22 @@ def build_crime_outcome_summary(lines: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("crimes") / F.sum("crimes").over(per_type))
 
 
+def build_crime_area_year_change(lines: DataFrame) -> DataFrame:
+    """Crimes per area in the latest twelve months of all records against the twelve before."""
+    records = distinct_records(lines).filter(
+        F.col("lsoa_code").isNotNull() & F.col("month").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")
+    )
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    monthly = records.groupBy("lsoa_code", number.alias("__month")).agg(F.count(F.lit(1)).alias("__n"))
+    age = monthly.agg(F.max("__month")).scalar() - F.col("__month")
+    aged = monthly.withColumn("__age", age).filter("__age < 24")
+    latest = F.sum(F.when(F.col("__age") < 12, F.col("__n")).otherwise(0))
+    previous = F.sum(F.when(F.col("__age") >= 12, F.col("__n")).otherwise(0))
+    areas = aged.groupBy("lsoa_code").agg(latest.alias("crimes_latest"), previous.alias("crimes_previous"))
+    change = (F.col("crimes_latest") - F.col("crimes_previous")) / F.col("crimes_previous")
+    return areas.withColumn("change", F.when(F.col("crimes_previous") > 0, change))
+
+
 def build_crime_location_top(lines: DataFrame, k: int = TOP_LOCATIONS) -> DataFrame:
     rec = distinct_records(lines).filter(
         F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
@@ -154,6 +174,10 @@ def crime_location_top(spark: SparkSession, root: str) -> DataFrame:
     return build_crime_location_top(read_table(spark, root, "crime_lines"))
 
 
+def crime_area_year_change(spark: SparkSession, root: str) -> DataFrame:
+    return build_crime_area_year_change(read_table(spark, root, "crime_lines"))
+
+
 def crime_csv_consolidation(spark: SparkSession, root: str) -> DataFrame:
     return consolidate_street_csv(read_table(spark, root, "crime_lines"), run_dir(spark, "crime_csv"))
 
@@ -168,6 +192,7 @@ WITH l AS (
                          THEN f[2:length(f) - 1] ELSE f END) AS f
     FROM (SELECT DISTINCT file_path, line_no, line FROM crime_lines)
     WHERE regexp_extract(file_path, '([^/]*)$', 1) LIKE '%metropolitan-street.csv' AND line_no > 1
+      AND array_to_string(regexp_extract_all(',' || line, ',("[^"]*"|[^,"]*)', 1), ',') = line
 ), t AS (
     SELECT file_path, line_no, len(f) AS n,
         nullif(f[1], '') AS crime_id, nullif(f[2], '') AS month, nullif(f[3], '') AS reported_by,
@@ -195,6 +220,22 @@ CRIME_MONTHLY_COUNTS_SQL = """
 SELECT month, crime_type, count(*) AS crimes FROM ({records}) GROUP BY 1, 2
 """.format(records=_DISTINCT_RECORDS_SQL)
 
+CRIME_AREA_YEAR_CHANGE_SQL = """
+WITH r AS (
+    SELECT lsoa_code, left(month, 4)::INT * 12 + right(month, 2)::INT AS m
+    FROM ({records}) WHERE lsoa_code IS NOT NULL AND regexp_full_match(month, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+), a AS (
+    SELECT lsoa_code, (SELECT max(m) FROM r) - m AS age FROM r
+), c AS (
+    SELECT lsoa_code, count(*) FILTER (age < 12) AS crimes_latest,
+           count(*) FILTER (age >= 12) AS crimes_previous
+    FROM a WHERE age < 24 GROUP BY 1
+)
+SELECT *, CASE WHEN crimes_previous > 0
+          THEN (crimes_latest - crimes_previous) / crimes_previous END AS change
+FROM c
+""".format(records=_DISTINCT_RECORDS_SQL)
+
 CRIME_OUTCOME_SUMMARY_SQL = """
 WITH c AS (
     SELECT crime_type, coalesce(last_outcome_category, 'No outcome') AS outcome, count(*) AS crimes

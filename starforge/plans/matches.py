@@ -150,8 +150,8 @@ def clean_result_code(c) -> Column:
     return F.when(code.isin("H", "D", "A"), code)
 
 
-def build_clean_matches(stage: DataFrame, conformance: DataFrame) -> DataFrame:
-    """Typed, conformed, de-duplicated match rows numbered 1..N (``row_id``)."""
+def conform_matches(stage: DataFrame, conformance: DataFrame) -> DataFrame:
+    """Typed, conformed, de-duplicated match rows, for reports that need no ``row_id``."""
     rows = latest_versions(stage)
     conf = conformance.select("raw_name", "team", "origin_location")
     home = conf.select(
@@ -162,7 +162,7 @@ def build_clean_matches(stage: DataFrame, conformance: DataFrame) -> DataFrame:
         F.col("raw_name").alias("__araw"), F.col("team").alias("__away"),
         F.col("origin_location").alias("away_team_origin_location"),
     )
-    conformed = (
+    return (
         rows.join(home, F.trim(rows.home_team) == home.__hraw, "left")
         .join(away, F.trim(rows.away_team) == away.__araw, "left")
         .withColumn("home_team", F.col("__home"))
@@ -170,9 +170,19 @@ def build_clean_matches(stage: DataFrame, conformance: DataFrame) -> DataFrame:
         .withColumn("match_date", F.col("__date"))
         .withColumn("full_time_result", clean_result_code("full_time_result"))
         .withColumn("half_time_result", clean_result_code("half_time_result"))
+        .select(*[c for c in CLEAN_COLUMNS if c != "row_id"])
     )
-    numbered = global_row_number(conformed, ["match_date", "home_team", "away_team"], name="row_id")
-    return numbered.select(*CLEAN_COLUMNS)
+
+
+def build_clean_matches(stage: DataFrame, conformance: DataFrame) -> DataFrame:
+    """Conformed match rows numbered 1..N (``row_id``) by date and teams.
+
+    All other columns break ties, so that a rerun numbers every row alike.
+    """
+    matches = conform_matches(stage, conformance)
+    order = ["match_date", "home_team", "away_team"]
+    ties = [c for c in matches.columns if c not in order]
+    return global_row_number(matches, [*order, *ties], name="row_id").select(*CLEAN_COLUMNS)
 
 
 # ------------------------------------------------------------------ referees
@@ -412,6 +422,30 @@ def _points(code: Column, win: str, loss: str) -> Column:
     ).cast("int")
 
 
+def side_results(me: str, them: str, win: str, loss: str) -> dict[str, Column]:
+    """Teams, points and goals of a match as one side sees them."""
+    return {
+        "team": F.coalesce(F.col(me + "_team"), F.lit(UNKNOWN)),
+        "opposition": F.coalesce(F.col(them + "_team"), F.lit(UNKNOWN)),
+        "half_time_points": _points(F.col("half_time_result"), win, loss),
+        "full_time_points": _points(F.col("full_time_result"), win, loss),
+        "half_time_goals": F.col("half_time_" + me + "_goals"),
+        "full_time_goals": F.col("full_time_" + me + "_goals"),
+        "opposition_full_time_goals": F.col("full_time_" + them + "_goals"),
+    }
+
+
+def build_team_results(matches: DataFrame) -> DataFrame:
+    """Two rows per match, one for each side: all that standings and league tables need."""
+    return unpivot_roles(
+        matches,
+        ["division", "season", "match_date",
+         F.coalesce("full_time_result", F.lit("U")).alias("full_time_result")],
+        {"H": side_results("home", "away", "H", "A"), "A": side_results("away", "home", "A", "H")},
+        role_col="venue_code",
+    )
+
+
 def build_fact_rows(
     clean: DataFrame,
     resolution: DataFrame,
@@ -462,13 +496,7 @@ def build_fact_rows(
             "fact_id": (F.col("row_id") * 2 - (1 if code == "H" else 0)).cast("long"),
             "team_id": F.col("__" + me[0] + "id"),
             "opposition_team_id": F.col("__" + them[0] + "id"),
-            "team": F.coalesce(F.col(me + "_team"), F.lit(UNKNOWN)),
-            "opposition": F.coalesce(F.col(them + "_team"), F.lit(UNKNOWN)),
-            "half_time_points": _points(F.col("half_time_result"), win, loss),
-            "full_time_points": _points(F.col("full_time_result"), win, loss),
-            "half_time_goals": F.col("half_time_" + me + "_goals"),
-            "full_time_goals": F.col("full_time_" + me + "_goals"),
-            "opposition_full_time_goals": F.col("full_time_" + them + "_goals"),
+            **side_results(me, them, win, loss),
         }
         for s in STAT_NAMES:
             out[s] = F.col(me + "_team_" + s)
@@ -541,6 +569,17 @@ class MatchModel:
             "conformance", lambda: build_team_name_conformance(self.stage, self.master), keep=True
         )
 
+    @property
+    def matches(self) -> DataFrame:
+        """Conformed match rows; the numbered ones where those are stored already."""
+        if "clean" in self._cache:
+            return self._cache["clean"]
+        return self._get("matches", lambda: conform_matches(self.stage, self.conformance))
+
+    @property
+    def team_results(self) -> DataFrame:
+        return build_team_results(self.matches)
+
     @property
     def clean(self) -> DataFrame:
         return self._get("clean", lambda: build_clean_matches(self.stage, self.conformance))
@@ -552,13 +591,13 @@ class MatchModel:
     @property
     def resolution(self) -> DataFrame:
         return self._get(
-            "resolution", lambda: build_referee_name_resolution(self.clean, self.referees),
+            "resolution", lambda: build_referee_name_resolution(self.matches, self.referees),
             keep=True,
         )
 
     @property
     def team_dim(self) -> DataFrame:
-        return self._get("team_dim", lambda: build_team_dimension(self.clean))
+        return self._get("team_dim", lambda: build_team_dimension(self.matches))
 
     @property
     def referee_dim(self) -> DataFrame:
@@ -566,7 +605,7 @@ class MatchModel:
 
     @property
     def date_dim(self) -> DataFrame:
-        return self._get("date_dim", lambda: build_date_dimension(self.clean), keep=True)
+        return self._get("date_dim", lambda: build_date_dimension(self.matches), keep=True)
 
     @property
     def fact_rows(self) -> DataFrame:
@@ -610,9 +649,9 @@ def merge_team_dimension(
 
 # ------------------------------------------------------------------- reports
 
-def build_season_standings(fact_rows: DataFrame) -> DataFrame:
+def build_season_standings(results: DataFrame) -> DataFrame:
     """Points, games and full- and half-time ranks per division, season and team."""
-    totals = fact_rows.groupBy("division", "season", "team").agg(
+    totals = results.groupBy("division", "season", "team").agg(
         F.coalesce(F.sum("full_time_points"), F.lit(0)).cast("long").alias("ft_points"),
         F.coalesce(F.sum("half_time_points"), F.lit(0)).cast("long").alias("ht_points"),
         F.count(F.lit(1)).alias("games"),
@@ -631,9 +670,14 @@ def build_season_standings(fact_rows: DataFrame) -> DataFrame:
     )
 
 
-def build_league_table(fact_rows: DataFrame) -> DataFrame:
+def _counted(results: DataFrame) -> DataFrame:
+    """Results that count in a league table: those of known teams with a full-time result."""
+    return results.filter((F.col("team") != UNKNOWN) & (F.col("full_time_result") != "U"))
+
+
+def build_league_table(results: DataFrame) -> DataFrame:
     """Played, won, drawn, lost, goals and points per team with its table position."""
-    rows = fact_rows.filter((F.col("team") != UNKNOWN) & (F.col("full_time_result") != "U"))
+    rows = _counted(results)
     won = F.col("full_time_points") == 3
     drawn = F.col("full_time_points") == 1
     lost = F.col("full_time_points") == 0
@@ -657,6 +701,36 @@ def build_league_table(fact_rows: DataFrame) -> DataFrame:
     )
 
 
+def build_position_history(results: DataFrame) -> DataFrame:
+    """Each team's totals and position in its league after every match date of a season.
+
+    A team enters on its first match date and stays in the table on days it doesn't play.
+    """
+    rows, league = _counted(results), ["division", "season"]
+    totals = {
+        "played": F.count(F.lit(1)),
+        "points": F.sum("full_time_points"),
+        "goals_for": F.sum("full_time_goals"),
+        "goals_against": F.sum("opposition_full_time_goals"),
+    }
+    days = rows.groupBy(*league, "team", "match_date").agg(*[v.alias(k) for k, v in totals.items()])
+    teams = days.groupBy(*league, "team").agg(F.min("match_date").alias("__first"))
+    dates = days.select(*league, "match_date").distinct()
+    # A league has a few dozen teams and at most a year of dates, so this stays as large as the result.
+    table = teams.join(dates, league).filter(F.col("match_date") >= F.col("__first"))
+    so_far = Window.partitionBy(*league, "team").orderBy("match_date")
+    table = table.join(days, [*league, "team", "match_date"], "left").select(
+        *league, "match_date", "team",
+        *[F.sum(F.coalesce(k, F.lit(0))).over(so_far).cast("long").alias(k) for k in totals],
+    ).withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    order = [F.col(c).desc() for c in ("points", "goal_difference", "goals_for")]
+    place = F.row_number().over(Window.partitionBy(*league, "match_date").orderBy(*order, "team"))
+    return table.select(
+        *league, "match_date", "team", "played", "points", "goal_difference", "goals_for",
+        place.cast("int").alias("position"),
+    )
+
+
 def build_head_to_head(clean: DataFrame) -> DataFrame:
     """All-time record of each pair of clubs that met, named in code-point order."""
     known = clean.filter(F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
@@ -767,7 +841,7 @@ def match_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return build_season_bounds(_model(spark, root).clean)
+    return build_season_bounds(_model(spark, root).matches)
 
 
 def team_match_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -775,20 +849,24 @@ def team_match_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_standings(spark: SparkSession, root: str) -> DataFrame:
-    return build_season_standings(_model(spark, root).fact_rows)
+    return build_season_standings(_model(spark, root).team_results)
 
 
 def league_table_detail(spark: SparkSession, root: str) -> DataFrame:
-    return build_league_table(_model(spark, root).fact_rows)
+    return build_league_table(_model(spark, root).team_results)
+
+
+def league_position_history(spark: SparkSession, root: str) -> DataFrame:
+    return build_position_history(_model(spark, root).team_results)
 
 
 def head_to_head_records(spark: SparkSession, root: str) -> DataFrame:
-    return build_head_to_head(_model(spark, root).clean)
+    return build_head_to_head(_model(spark, root).matches)
 
 
 def referee_season_discipline(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return build_referee_discipline(m.clean, m.resolution)
+    return build_referee_discipline(m.matches, m.resolution)
 
 
 # ------------------------------------------------------------------ the job

@@ -110,6 +110,10 @@ REVIEW_SCHEMA = StructType(
 )
 
 
+# Characters deleted from a review's text before its words are counted.
+WORD_PUNCTUATION = "{}_\"'():;,.!?-"
+
+
 # ------------------------------------------------------------------- helpers
 
 def current_reviews(reviews: DataFrame) -> DataFrame:
@@ -333,11 +337,26 @@ def build_business_open_hours(businesses: DataFrame) -> DataFrame:
 def build_user_elite_years(users: DataFrame) -> DataFrame:
     """One row per user and year listed in the elite column."""
     years = users.select("user_id", F.explode(split_list("elite", ",")).alias("__y"))
-    return years.filter(F.col("__y").rlike(r"^[0-9]+$")).select(
-        "user_id", F.col("__y").cast("int").alias("year")
+    year = F.col("__y").try_cast("int")
+    return years.filter(F.col("__y").rlike(r"^[0-9]+$") & year.isNotNull()).select(
+        "user_id", year.alias("year")
     ).distinct()
 
 
+def build_review_word_ratings(reviews: DataFrame) -> DataFrame:
+    """For every word, how many reviews use it and their mean stars.
+
+    A review counts once, as its most useful version, and a word once in a review.
+    """
+    version = F.max(F.struct("useful", "date", "text", "stars")).alias("v")
+    current = reviews.groupBy("review_id").agg(version).select("v.text", "v.stars")
+    plain = F.lower(F.translate("text", WORD_PUNCTUATION, ""))
+    words = F.array_distinct(F.split(plain, "[ \\t\\n\\r]+"))
+    return current.select(F.explode(words).alias("word"), "stars").filter("word <> ''").groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars")
+    )
+
+
 def build_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of text length per review year."""
     rows = reviews.distinct().select(
@@ -443,6 +462,10 @@ def user_review_activity(spark: SparkSession, root: str) -> DataFrame:
     return build_user_review_activity(_t(spark, root, "reviews"))
 
 
+def review_word_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return build_review_word_ratings(_t(spark, root, "reviews"))
+
+
 def monthly_review_volume(spark: SparkSession, root: str) -> DataFrame:
     return build_monthly_review_volume(_t(spark, root, "reviews"))
 
@@ -567,6 +590,17 @@ SELECT strftime(strptime(date, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month, count(*)
 FROM cur GROUP BY 1
 """.format(current=CURRENT_REVIEWS_SQL)
 
+REVIEW_WORD_RATINGS_SQL = """
+WITH v AS (
+    SELECT text, stars FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id
+        ORDER BY useful DESC NULLS LAST, date DESC NULLS LAST, text DESC NULLS LAST, stars DESC NULLS LAST) = 1
+), w AS (
+    SELECT stars, unnest(list_distinct(string_split_regex(
+        lower(regexp_replace(text, '[{}_"''():;,.!?-]', '', 'g')), '[ \\t\\n\\r]+'))) AS word FROM v
+)
+SELECT word, count(*) AS reviews, avg(stars) AS avg_stars FROM w WHERE word <> '' GROUP BY word
+"""
+
 CATEGORY_BUSINESS_COUNTS_SQL = """
 WITH c AS (
     SELECT DISTINCT business_id, stars, trim(unnest(string_split(categories, ','))) AS category

@@ -118,7 +118,8 @@ def test_dict_entries(spark):
         ('a,"b, c",d', ["a", "b, c", "d"]),
         (",x,,", ["", "x", "", ""]),
         ("", [""]),
-        ('a,"unterminated', ["a", ""]),
+        ('a,"unterminated', None),
+        ('a,b"c"d,e', None),
     ],
 )
 def test_csv_split(spark, line, fields):

@@ -127,3 +127,25 @@ def test_date_dimension_unknown_and_flags(spark):
     assert (day.is_match_date, day.season, day.calendar_week_day, day.calendar_week_day_name) == (
         1, "2000-01", 2, "Monday")
     assert len(dd) == 4
+
+
+def results(spark, matches):
+    """Both sides' rows of made-up matches (date, home, away, home goals, away goals)."""
+    rows = [("L01", "2000-01", dt.date(2000, 9, day), h, a, hg, ag, "H" if hg > ag else "A" if ag > hg else "D")
+            for day, h, a, hg, ag in matches]
+    schema = ("division string, season string, match_date date, home_team string, away_team string, "
+              "full_time_home_goals int, full_time_away_goals int, full_time_result string")
+    frame = spark.createDataFrame(rows, schema)
+    return M.build_team_results(frame.withColumns({
+        "half_time_result": F.lit("D"), "half_time_home_goals": F.lit(0), "half_time_away_goals": F.lit(0)}))
+
+
+def test_positions_after_each_match_date(spark):
+    played = results(spark, [(1, "A", "B", 1, 0), (2, "C", "A", 2, 0), (3, None, "B", 0, 4)])
+    rows = M.build_position_history(played).orderBy("match_date", "position").collect()
+    by_day = {d: [(r.team, r.played, r.points, r.goal_difference) for r in rows if r.match_date.day == d] for d in (1, 2, 3)}
+    assert by_day[1] == [("A", 1, 3, 1), ("B", 1, 0, -1)]
+    assert by_day[2] == [("C", 1, 3, 2), ("A", 2, 3, -1), ("B", 1, 0, -1)]
+    assert by_day[3] == [("B", 2, 3, 3), ("C", 1, 3, 2), ("A", 2, 3, -1)]
+    last = {(r.team, r.position, r.points) for r in rows if r.match_date.day == 3}
+    assert last == {(r.team, r.position, r.points) for r in M.build_league_table(played).collect()}

@@ -18,6 +18,7 @@ CASES = [
     (reviews.business_rating_summary, reviews.BUSINESS_RATING_SUMMARY_SQL, ["reviews", "businesses"]),
     (reviews.user_review_activity, reviews.USER_REVIEW_ACTIVITY_SQL, ["reviews"]),
     (reviews.monthly_review_volume, reviews.MONTHLY_REVIEW_VOLUME_SQL, ["reviews"]),
+    (reviews.review_word_ratings, reviews.REVIEW_WORD_RATINGS_SQL, ["reviews"]),
     (reviews.category_business_counts, reviews.CATEGORY_BUSINESS_COUNTS_SQL, ["businesses"]),
     (reviews.user_elite_years, reviews.USER_ELITE_YEARS_SQL, ["review_users"]),
     (reviews.business_open_hours, reviews.BUSINESS_OPEN_HOURS_SQL, ["businesses"]),
@@ -27,6 +28,7 @@ CASES = [
     (crime.crime_monthly_counts, crime.CRIME_MONTHLY_COUNTS_SQL, ["crime_lines"]),
     (crime.crime_outcome_summary, crime.CRIME_OUTCOME_SUMMARY_SQL, ["crime_lines"]),
     (crime.crime_location_top, crime.CRIME_LOCATION_TOP_SQL, ["crime_lines"]),
+    (crime.crime_area_year_change, crime.CRIME_AREA_YEAR_CHANGE_SQL, ["crime_lines"]),
     (crime.crime_csv_consolidation, crime.CRIME_CSV_CONSOLIDATION_SQL, ["crime_lines"]),
     (persons.person_upsert, persons.PERSON_UPSERT_SQL, ["persons", "person_changes"]),
     (persons.person_change_feed, persons.PERSON_CHANGE_FEED_SQL, ["persons", "person_changes"]),
