@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.words import text_slices
 from starforge.session import read_table, run_dir
 
 SPAN = 2
@@ -45,11 +46,18 @@ def cut_lines(lines: list[bytes]) -> list[tuple[int, int]]:
     return out
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of whole texts of bounded size, so that few lines are held at once."""
+    for batch in batches:
+        for row, end, _, _ in text_slices(batch.column("text")):
+            yield batch.slice(row, end - row)
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """Multi-line chunks ``(row, start, stop, hash)`` of ``(row, text)``; ``stop`` is the line behind the chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows, starts, stops, hashes = [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 lines = (text.as_py() or "").encode().split(b"\n")
@@ -69,7 +77,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct ``(hash, content)`` of the chunks listed beside each text."""
-    for batch in batches:
+    for batch in _slices(batches):
         found = set()
         for text, chunks in zip(batch.column("text"), batch.column("chunks").to_pylist()):
             lines = text.as_py().encode().split(b"\n")
@@ -98,7 +106,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     gone = later.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("gone"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             total, removed, kept = [], [], []
             for value, chunks in zip(batch.column("text"), batch.column("gone").to_pylist()):
                 text_ = value.as_py() or ""
