@@ -28,7 +28,8 @@ from starforge.functions.text import last_token, split_person_name, strip_last_t
 from starforge.operators.fuzzy_join import fuzzy_pairs
 from starforge.operators.keys import assign_surrogate_keys, global_row_number, rank_within
 from starforge.operators.reshape import unpivot_roles
-from starforge.session import read_table
+from starforge.session import read_table, run_dir
+from starforge.sources.store import TableStore
 
 UNKNOWN = "Unknown"
 UNKNOWN_DATE = _dt.date(1900, 1, 1)
@@ -78,8 +79,14 @@ def score_team_names(raw: DataFrame, master: DataFrame) -> DataFrame:
     return pairs.select("raw_name", "team", "score")
 
 
-def build_team_name_conformance(stage: DataFrame, master: DataFrame) -> DataFrame:
-    """One row per raw name: the chosen master club, how it was chosen and its score."""
+def build_team_name_conformance(
+    stage: DataFrame, master: DataFrame, exclusions: DataFrame | None = None, mappings: DataFrame | None = None
+) -> DataFrame:
+    """One row per raw name: the chosen master club, how it was chosen and its score.
+
+    Curated inputs are optional.  Names in ``exclusions`` (``raw_name``) take no fuzzy match.
+    ``mappings`` (``short_name``, ``team``; case ignored) name the club of names left without one.
+    """
     raw = raw_team_names(stage)
     m = master.select("team", "origin_location")
     exact = (
@@ -90,6 +97,8 @@ def build_team_name_conformance(stage: DataFrame, master: DataFrame) -> DataFram
         .withColumn("score", F.lit(100.0))
     )
     unresolved = raw.join(exact.select("raw_name"), "raw_name", "left_anti")
+    if exclusions is not None:
+        unresolved = unresolved.join(exclusions.select("raw_name"), "raw_name", "left_anti")
     fuzzy = score_team_names(unresolved, master)
     best = (
         fuzzy.groupBy("raw_name")
@@ -100,6 +109,15 @@ def build_team_name_conformance(stage: DataFrame, master: DataFrame) -> DataFram
     chosen = exact.select("raw_name", "team", "method", "score").unionByName(
         best.select("raw_name", "team", "method", "score")
     )
+    if mappings is not None:
+        manual = (
+            raw.join(chosen.select("raw_name"), "raw_name", "left_anti")
+            .join(mappings, F.lower("raw_name") == F.lower("short_name"))
+            .groupBy("raw_name")
+            .agg(F.min("team").alias("team"))
+            .withColumns({"method": F.lit("manual"), "score": F.lit(None).cast("double")})
+        )
+        chosen = chosen.unionByName(manual)
     return (
         raw.join(chosen, "raw_name", "left")
         .join(m, "team", "left")
@@ -119,6 +137,22 @@ def build_best_team_candidates(stage: DataFrame, master: DataFrame) -> DataFrame
     )
 
 
+def build_override_impact(
+    stage: DataFrame, master: DataFrame, exclusions: DataFrame, mappings: DataFrame
+) -> DataFrame:
+    """Raw names whose club changes under the curated inputs, and the staged rows that hold them."""
+    automatic = build_team_name_conformance(stage, master)
+    curated = build_team_name_conformance(stage, master, exclusions, mappings)
+    changed = automatic.select("raw_name", F.col("team").alias("automatic_team")).join(
+        curated.select("raw_name", F.col("team").alias("curated_team")), "raw_name"
+    ).filter(~F.col("automatic_team").eqNullSafe(F.col("curated_team")))
+    both = F.array_distinct(F.array(F.trim("home_team"), F.trim("away_team")))
+    rows = stage.select(F.explode(both).alias("raw_name")).groupBy("raw_name").agg(
+        F.count(F.lit(1)).alias("match_rows")
+    )
+    return changed.join(rows, "raw_name").select("raw_name", "automatic_team", "curated_team", "match_rows")
+
+
 # ------------------------------------------------------------- clean matches
 
 def latest_versions(stage: DataFrame) -> DataFrame:
@@ -796,6 +830,10 @@ def _model(spark: SparkSession, root: str) -> MatchModel:
     )
 
 
+def _new_store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, run_dir(spark, "match_warehouse"))
+
+
 def team_fuzzy_pairs(spark: SparkSession, root: str) -> DataFrame:
     return build_team_fuzzy_pairs(read_table(spark, root, "match_stage"), read_table(spark, root, "team_master"))
 
@@ -809,7 +847,8 @@ def best_team_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_matches(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).clean
+    """Publish the clean match table in a fresh store and return it as stored."""
+    return _new_store(spark).write("clean_matches", _model(spark, root).clean)
 
 
 def clean_referees(spark: SparkSession, root: str) -> DataFrame:
@@ -821,11 +860,15 @@ def referee_fuzzy_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def referee_name_resolution(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).resolution
+    """Publish the clean match table with its resolved referees; return how each text was resolved."""
+    model = _model(spark, root)
+    publish_resolved_matches(model, _new_store(spark))
+    return model.resolution
 
 
 def team_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).team_dim
+    """Merge the clubs into the team dimension of a fresh store and return it as stored."""
+    return publish_team_dimension(_model(spark, root).matches, _new_store(spark))
 
 
 def referee_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -871,7 +914,21 @@ def referee_season_discipline(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ the job
 
-def load_match_warehouse(model: MatchModel, store) -> DataFrame:
+def publish_resolved_matches(model: MatchModel, store: TableStore) -> DataFrame:
+    """Replace the clean match table by the clean rows with the names of their resolved referees."""
+    resolved = model.resolution.select("raw_referee", "referee_name", "referee_surname")
+    rows = model.clean.join(resolved, F.trim(model.clean.referee) == F.col("raw_referee"), "left")
+    return store.write("clean_matches", rows.drop("raw_referee"))
+
+
+def publish_team_dimension(matches: DataFrame, store: TableStore) -> DataFrame:
+    """Merge the clubs of ``matches`` into the stored team dimension; known clubs keep their ids."""
+    known = store.meta("team_dimension").get("high_water")
+    teams, high_water = merge_team_dimension(store.read("team_dimension"), matches, known)
+    return store.write("team_dimension", teams, {"high_water": high_water})
+
+
+def load_match_warehouse(model: MatchModel, store: TableStore) -> DataFrame:
     """Run the whole match load into ``store`` and return readable fact rows.
 
     Replaces the clean match and clean referee tables; merges the team and
@@ -881,15 +938,9 @@ def load_match_warehouse(model: MatchModel, store) -> DataFrame:
     unchanged input a rerun reproduces every table and key.
     """
     spark = model.spark
-    store.write("clean_matches", model.clean.join(
-        model.resolution.select(F.col("raw_referee"), "referee_name", "referee_surname"),
-        F.trim(model.clean.referee) == F.col("raw_referee"), "left",
-    ).drop("raw_referee"))
+    publish_resolved_matches(model, store)
     store.write("clean_referees", model.referees)
-    team_meta = store.meta("team_dimension")
-    teams, team_hwm = merge_team_dimension(store.read("team_dimension"), model.clean,
-                                           team_meta.get("high_water"))
-    teams = store.write("team_dimension", teams, {"high_water": team_hwm})
+    teams = publish_team_dimension(model.clean, store)
     ref_rows = spark.createDataFrame([(UNKNOWN, UNKNOWN)], "referee_name string, referee_surname string")
     ref_rows = ref_rows.unionByName(model.referees.select(
         F.col("name").alias("referee_name"), F.col("surname").alias("referee_surname")))
@@ -911,9 +962,34 @@ def load_match_warehouse(model: MatchModel, store) -> DataFrame:
         store.read(name).createOrReplaceTempView(name)
     fact = build_fact_rows(model.clean, model.resolution, teams, refs, dates)
     store.write("team_match_fact", fact.select(*FACT_COLUMNS))
+    for name, (table, columns) in ROLE_VIEWS.items():
+        store.read(table).withColumnsRenamed(columns).createOrReplaceTempView(name)
     return spark.sql(TEAM_MATCH_REPORT_VIEW)
 
 
+# Views that show a dimension in one role of the fact: its table and the columns renamed.
+ROLE_VIEWS = {
+    "full_time_result": ("result_dimension", {
+        "result_id": "ft_result_id", "result_code": "ft_result_code", "result": "ft_result"}),
+    "half_time_result": ("result_dimension", {
+        "result_id": "ht_result_id", "result_code": "ht_result_code", "result": "ht_result"}),
+    "opposition_team": ("team_dimension", {
+        "team_id": "opposition_team_id", "team": "opposition_team",
+        "origin_location": "opposition_team_origin_location"}),
+}
+
+# How often each pairing went from one half-time result to one full-time result.
+PAIRING_RESULTS = """
+SELECT t.team, o.opposition_team, h.ht_result, r.ft_result, count(*) AS matches,
+       sum(coalesce(f.half_time_points, 0)) AS ht_points, sum(coalesce(f.full_time_points, 0)) AS ft_points
+FROM team_match_fact f
+JOIN team_dimension t ON f.team_id = t.team_id
+JOIN opposition_team o ON f.opposition_team_id = o.opposition_team_id
+JOIN half_time_result h ON f.half_time_result_id = h.ht_result_id
+JOIN full_time_result r ON f.full_time_result_id = r.ft_result_id
+GROUP BY ALL
+"""
+
 # Reporting view: the fact joined to its dimensions with readable names.
 TEAM_MATCH_REPORT_VIEW = """
 SELECT m.match_date, m.season, m.division, t.team, o.team AS opposition, v.venue,
@@ -935,8 +1011,10 @@ JOIN result_dimension ht ON f.half_time_result_id = ht.result_id
 
 def match_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the staged tables under ``root`` into a fresh warehouse store."""
-    from starforge.session import run_dir
-    from starforge.sources.store import TableStore
+    return load_match_warehouse(_model(spark, root), _new_store(spark))
+
 
-    store = TableStore(spark, run_dir(spark, "match_warehouse"))
-    return load_match_warehouse(_model(spark, root), store)
+def match_reporting_views(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse, publish its views and count results per pairing through them."""
+    match_warehouse_load(spark, root)
+    return spark.sql(PAIRING_RESULTS)

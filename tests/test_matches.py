@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starforge.plans import matches as M
+from starforge.sources.store import TableStore
 
 STAGE_SCHEMA = (
     "division string, match_date string, home_team string, away_team string, "
@@ -149,3 +150,39 @@ def test_positions_after_each_match_date(spark):
     assert by_day[3] == [("B", 2, 3, 3), ("C", 1, 3, 2), ("A", 2, 3, -1)]
     last = {(r.team, r.position, r.points) for r in rows if r.match_date.day == 3}
     assert last == {(r.team, r.position, r.points) for r in M.build_league_table(played).collect()}
+
+
+def test_curated_names_change_clubs(spark):
+    stage = stage_rows(spark, [
+        ("19/08/00", "Stoke", "Wol Wanderers", "H", "D", "X"),
+        ("26/08/00", "Stoke ", "Stoke", "A", "A", "X"),
+        ("27/08/00", "Arsenal", "Zzz", "A", "A", "X"),
+    ])
+    excluded = spark.createDataFrame([("Stoke",), ("Arsenal",)], "raw_name string")
+    mappings = spark.createDataFrame(
+        [("wol wanderers", "Wolverhampton Wanderers"), ("ARSENAL", "Stoke City")], "short_name string, team string")
+    rows = M.build_override_impact(stage, masters(spark), excluded, mappings).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("Stoke", "Stoke City", None, 2), ("Wol Wanderers", None, "Wolverhampton Wanderers", 1)]
+
+
+def test_reloading_one_store_changes_nothing(spark, tmp_path):
+    stage = stage_rows(spark, [
+        ("19/08/00", "Stoke", "Arsenal", "H", "D", "N Quill"),
+        ("26/08/00", "Arsenal", "Zzz Rovers", "A", None, None),
+    ])
+    referees = spark.createDataFrame([("Nora Quill",)], "referee_name string")
+    store = TableStore(spark, str(tmp_path))
+    tables = ["clean_matches", "team_dimension", "referee_dimension", "match_dimension", "team_match_fact"]
+    loads = []
+    for _ in range(2):
+        report = M.load_match_warehouse(M.MatchModel(stage, masters(spark), referees), store)
+        loads.append([sorted(map(str, store.read(t).collect())) for t in tables] + [sorted(map(str, report.collect()))])
+    assert loads[0] == loads[1]
+    assert {(r.row_id, r.referee_name) for r in store.read("clean_matches").collect()} == {(1, "Nora"), (2, None)}
+    assert [tuple(r) for r in store.read("team_dimension").orderBy("team_id").collect()] == [
+        (1, "Unknown", "Unknown"), (2, "Arsenal", "London"), (3, "Stoke City", "Stoke")]
+    pairings = {tuple(r) for r in spark.sql(M.PAIRING_RESULTS).collect()}
+    assert pairings == {
+        ("Stoke City", "Arsenal", "Draw", "Home", 1, 1, 3), ("Arsenal", "Stoke City", "Draw", "Home", 1, 1, 0),
+        ("Arsenal", "Unknown", "Unknown", "Away", 1, 0, 0), ("Unknown", "Arsenal", "Unknown", "Away", 1, 0, 3)}
