@@ -1,9 +1,11 @@
 """Removal of line groups that repeat across documents.
 
 A document's lines are cut into chunks where a hash rolling over ``SPAN`` line hashes says so,
-about every ``SPACING`` lines.  Boundaries therefore depend on nearby lines alone: text put in
-front of a passage shifts it without changing its chunks.  A chunk of two lines or more that
-occurs again anywhere stays at its first place, by key and line, and goes everywhere else.
+about every ``SPACING`` lines, but never after fewer than ``SHORTEST`` lines: single lines are too
+common to be removed, so each belongs to a chunk with its neighbours.  Boundaries depend on nearby
+lines alone: text put in front of a passage shifts it without changing its chunks, apart from those
+at its ends, which take in lines beside it.  A chunk that occurs again anywhere stays at its first
+place, by key and line, and goes everywhere else.  Texts of one line stay.
 
 Chunks are counted by hash.  Then the bytes behind each repeated hash are compared: each task
 reduces them to its distinct contents before they move, so a common chunk costs one copy per
@@ -27,7 +29,8 @@ from starforge.session import read_table, run_dir
 
 SPAN = 2
 SPACING = 4
-LONGEST = 64  # lines of a chunk
+SHORTEST = 2  # lines of a chunk
+LONGEST = 64  # likewise; a last line left over comes on top
 
 
 def chunk_hash(content: bytes) -> bytes:
@@ -35,15 +38,18 @@ def chunk_hash(content: bytes) -> bytes:
 
 
 def cut_lines(lines: list[bytes]) -> list[tuple[int, int]]:
-    """(first line, end line) of each content-defined chunk."""
+    """(first line, end line) of each content-defined chunk; only a text of one line has a chunk of one."""
     hashes = [xxhash.xxh64_intdigest(x) for x in lines]
     out, start = [], 0
     for i in range(len(lines)):
         rolling = sum(h * (2 * k + 1) for k, h in enumerate(hashes[max(0, i - SPAN + 1) : i + 1][::-1])) & (1 << 64) - 1
-        if (rolling >> 20) % SPACING == 0 or i + 1 - start == LONGEST or i + 1 == len(lines):
+        size = i + 1 - start
+        if (rolling >> 20) % SPACING == 0 and size >= SHORTEST or size == LONGEST:
             out.append((start, i + 1))
             start = i + 1
-    return out
+    if out and len(lines) - start < SHORTEST:
+        start, _ = out.pop()
+    return [*out, (start, len(lines))]
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -176,6 +176,13 @@ def test_repeated_lines_go_once_a_first_copy_is_kept(spark):
     assert (got[3].kept, got[4].kept, got[5].n_lines) == ("single", "", 0)
 
 
+def test_whole_copies_of_short_texts_go(spark):
+    made = ["\n".join("text {} line {}".format(i, n) for n in range(2 + i % 6)) for i in range(60)]
+    rows = [(i, made[i % 60]) for i in range(120)]
+    got = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].kept == made[i] and got[i + 60].kept == "" for i in range(60))
+
+
 def test_plain_private_data(spark):
     text = "a.b@c.example.org. and x@y.example 10.0.0.300, 10.0.0.3, 4111 1111-1111 1111, é +1 (202) 555-0100"
     rows = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "@ + ." * 9)], "doc_id long, text string")
