@@ -55,7 +55,11 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     one, two, three = data[at - 1], data[at - 2], data[at - 3]
     at = at[(ascii_[one] | (follows[one] & (lead2[two] | (follows[two] & lead3[three])))) & opens[data[at + 1]]]
     filled = offsets[:-1][offsets[:-1] < offsets[1:]]
-    return np.union1d(filled, np.setdiff1d(at, filled - 1, assume_unique=False))
+    begins = np.zeros(len(data), bool)
+    begins[at] = True
+    begins[filled - 1] = False  # a space that ends a text
+    begins[filled] = True
+    return np.flatnonzero(begins)
 
 
 class PieceEncoder:
@@ -63,8 +67,8 @@ class PieceEncoder:
 
     Such a tokenizer never merges across a single space between two visible characters, so a
     text's ids are those of its pieces from space to space.  Pieces are looked up by two 64-bit
-    hashes; the tokenizer encodes those not held yet, once for each slice of text.  Strings of
-    special tokens in a text are ordinary text.
+    hashes; the tokenizer encodes those not held yet, once for each slice of text.  Texts that
+    hold the string of an added token, such as an end mark, go through the tokenizer whole.
     """
 
     SLOTS = 1 << 21
@@ -75,7 +79,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [x.content.encode() for x in self._tokenizer.get_added_tokens_decoder().values() if x.content]
         self._cut = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._tokenize = self._tokenizer.model.tokenize
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -95,7 +99,8 @@ class PieceEncoder:
         self._used = 0
 
     def _ids(self, piece: str) -> list[int]:
-        if piece[1:].isalpha() and piece < "\u0800" and max(piece) < "\u0800":
+        # One word as the tokenizer cuts them; another first character can begin a piece of its own, as in 'see.
+        if (piece[0] == " " or piece[0].isalpha()) and piece[1:].isalpha() and max(piece) < "\u0800":
             spelt = [piece.encode().decode("latin-1").translate(self._spelling)]
         else:
             spelt = [x for x, _ in self._cut(piece)]
@@ -115,6 +120,31 @@ class PieceEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts data[offsets[i]:offsets[i + 1]] in a row, and where each text's begin."""
+        ids, edges = self._encode_pieces(data, offsets)
+        marked = self._with_added(data.tobytes(), offsets)
+        if not marked:
+            return ids, edges
+        parts = np.split(ids, edges[1:-1])
+        for i in marked:
+            text = data[offsets[i] : offsets[i + 1]].tobytes().decode()
+            parts[i] = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+        return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+    def _with_added(self, raw: bytes, offsets: np.ndarray) -> list[int]:
+        """The texts that hold an added token's string."""
+        found = set()
+        for token in self._added:
+            at = raw.find(token)
+            while at >= 0:
+                i = int(np.searchsorted(offsets, at, side="right")) - 1
+                if at + len(token) <= offsets[i + 1]:
+                    found.add(i)
+                    at = raw.find(token, int(offsets[i + 1]))
+                else:  # the end of one text and the beginning of the next
+                    at = raw.find(token, at + 1)
+        return sorted(found)
+
+    def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self._used > self.POOL:
             self._clear()
         starts = _piece_starts(data, offsets)

@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -21,9 +22,10 @@ from starforge.llm.mixing import mix_sources, pareto_mix, share_targets
 from starforge.llm.private import find_private
 from starforge.llm.simhash import allocate_thresholds, near_duplicates
 from starforge.llm.substrings import repeated_words
-from starforge.llm.tokens import read_tokens, token_index, write_tokens
+from starforge.llm.tokens import PieceEncoder, read_tokens, token_index, write_tokens
 from starforge.llm.toxicity import fit_network, score_texts
 from starforge.llm.vectors import nearest
+from starforge.llm.words import text_slices
 from starforge.session import run_dir
 
 SCHEMA = "doc_id long, text string, source string, `key` string, `items` int, `size` int, `hash` string"
@@ -103,6 +105,20 @@ def test_token_files_round_trip(spark, docs, texts):
     assert starts == {i: sum(map(len, expected[:i])) for i in range(len(texts))}
 
 
+def test_ids_are_those_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    made = ["one two", "a <|endoftext|> b", "", "'see", "'very good", "'state", "x<|endoftext|><|endoftext|>", "half <|endof", "text|> rest", "(word 'see \"say", None]
+    with open(path, encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    [(_, _, data, offsets)] = text_slices(pa.array(made, pa.string()))
+    ids, edges = encoder.encode(data, offsets)
+    got = [ids[a:b].tolist() for a, b in zip(edges[:-1], edges[1:])]
+    assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in made]
+
+
 def test_mix_meets_targets_and_repeats(docs):
     assert share_targets([("a", 10), ("b", 100), (None, 10)], (1.0, 2.0, 3.0), 3) == {None: 30.0, "a": 30.0, "b": 60.0}
     rows = pareto_mix(docs.filter("doc_id < 53")).collect()
