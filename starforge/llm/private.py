@@ -6,10 +6,12 @@ runs of digits with any separators, and long words that mix letters and digits.
 score each from its format (length, share of digits, capitals and symbols, check digits) and its
 context (the text before it).  Of overlapping candidates the best scored is kept.
 
-The trees learn from at most about ``SAMPLE_DOCS`` documents.  Their examples are labelled by strict
-rules, on which the trees generalise: a candidate that is one of the fixed formats, or that an
-assignment or a key prefix marks as a secret, counts as private, all others as harmless.  Half of the
-sample sets each kind's threshold: the lowest at which ``PRECISION`` of what is taken is private.
+All texts are searched once and what is found is stored.  Candidates are labelled by strict rules, on
+which the trees generalise: a candidate that is one of the fixed formats, or that an assignment or a
+key prefix marks as a secret, counts as private, all others as harmless.  The trees learn from about
+``EXAMPLES`` candidates of each kind and label, drawn from all documents, so that rare ones are among
+them.  All candidates set each kind's threshold: the lowest score at which ``PRECISION`` of what is
+taken is private.
 
 Only DataFrame functions and Spark's own tree learner are used.  Places are code points, ends
 exclusive.  Null and empty texts hold nothing.
@@ -22,9 +24,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import materialize, read_table
+from starforge.session import materialize, read_table, run_dir
 
-SAMPLE_DOCS = 4000
+EXAMPLES = 5000  # candidates of one kind and label to learn from
 PRECISION = 0.95
 BEFORE = 24  # characters of context in front of a candidate
 
@@ -94,7 +96,7 @@ def candidates(text: Column) -> Column:
             share = lambda keep: F.char_length(F.regexp_replace(value, keep, "")) / size
             flag = lambda c: c.cast("double")
             return F.struct(
-                F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), value.alias("value"), before.alias("before"),
+                F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), value.alias("value"),
                 size.alias("size"), share("[^0-9]").alias("digits"), share("[^A-Z]").alias("capitals"),
                 share("[A-Za-z0-9 ]").alias("symbols"), share("[^ ]").alias("spaces"),
                 flag(F.call_function("luhn_check", _digits(value))).alias("luhn"),
@@ -132,27 +134,23 @@ def score(model: GBTClassificationModel | None, fields: Column) -> Column:
     return 1 / (1 + F.exp(-2 * margin))
 
 
-def learn(docs: DataFrame, key: str, text: str) -> tuple[GBTClassificationModel | None, dict[str, float]]:
-    """Trees and each kind's threshold; no model when the sample lacks one of the classes."""
-    count = docs.count()
-    # Stored first, so that the costly searches run over the sample alone.
-    picked = docs.filter(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(count // SAMPLE_DOCS + 1)) == 0)
-    sample = materialize(picked.select(key, text))
-    rows = sample.select(F.col(key).alias("key"), F.concat(*plain_spans(F.col(text)).values()).alias("plain"), candidates(F.col(text)).alias("found"))
-    rows = rows.select("key", "plain", F.explode("found").alias("c"))
+def learn(found: DataFrame) -> tuple[GBTClassificationModel | None, dict[str, float]]:
+    """Trees and each kind's threshold from ``(key, plain, found)``; no model when one of the classes is missing."""
+    rows = found.select("key", "plain", F.explode("found").alias("c"))
     strict = F.exists("plain", lambda p: _overlaps(p, F.col("c"))) | (
         (F.col("c.kind") == "secret") & ((F.col("c.assigned") > 0) | F.col("c.value").rlike("^(AKIA|ghp_|sk-|xox)"))
     )
-    examples = materialize(rows.select("key", "c.kind", *["c." + f for f in FEATURES], strict.cast("double").alias("label"))).coalesce(4)
-    if examples.select("label").distinct().count() < 2:
+    examples = rows.select("key", "c.start", "c.kind", *["c." + f for f in FEATURES], strict.cast("double").alias("label"))
+    groups = examples.groupBy("kind", "label").count().collect()
+    if len({g.label for g in groups}) < 2:
         return None, {}
-    half = F.pmod(F.xxhash64("key"), F.lit(2)) == 0
-    ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-    fitted = ready.filter(half)
-    if fitted.select("label").distinct().count() < 2:
-        fitted = ready
-    model = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.3, seed=3).fit(fitted)
-    judged = examples.filter(~half).withColumn("score", F.round(score(model, F.struct(*FEATURES)), 3))
+    every = F.lit(1)  # one in so many is drawn
+    for g in groups:
+        every = F.when((F.col("kind") == g.kind) & (F.col("label") == g.label), -(-g["count"] // EXAMPLES)).otherwise(every)
+    drawn = materialize(examples.filter(F.pmod(F.xxhash64("key", "start", F.lit("example")), every) == 0)).coalesce(4)
+    ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(drawn)
+    model = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.3, seed=3).fit(ready)
+    judged = examples.withColumn("score", F.round(score(model, F.struct(*FEATURES)), 3))
     levels = judged.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).collect()
     thresholds = {}
     for kind in GENERATORS:
@@ -166,7 +164,6 @@ def learn(docs: DataFrame, key: str, text: str) -> tuple[GBTClassificationModel
 
 def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``key``, ``plain`` and ``more``, arrays of spans ``(start, nr, kind, end, value)`` by place."""
-    model, thresholds = learn(docs, key, text)
     kinds = [*FORMATS, *GENERATORS]
     content = F.coalesce(F.col(text), F.lit(""))
 
@@ -176,7 +173,10 @@ def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         ))
 
     plain = F.array_sort(F.concat(*[named(found, kind) for kind, found in plain_spans(content).items()]))
-    rows = docs.select(F.col(key).alias("key"), plain.alias("plain"), candidates(content).alias("found"))
+    stored = run_dir(docs.sparkSession, "private")
+    docs.select(F.col(key).alias("key"), plain.alias("plain"), candidates(content).alias("found")).write.parquet(stored)
+    rows = docs.sparkSession.read.parquet(stored)
+    model, thresholds = learn(rows)
 
     def chosen(c: Column) -> Column:
         needed = F.lit(2.0)  # a kind without a threshold adds nothing

@@ -211,6 +211,14 @@ def test_plain_private_data(spark):
     assert not got[2].plain and not got[3].plain and not got[4].plain
 
 
+def test_a_single_secret_among_many_documents_is_found(spark):
+    # The secret is made up for the test.
+    text = lambda i: "token = 'q7Rt2LmX9vKd4WzP'" if i == 5003 else "built release2024candidate{} in 1200300{}".format(i, i)
+    docs = spark.createDataFrame([(i, text(i)) for i in range(12_000)], "doc_id long, text string")
+    more = {r.doc_id: [s.value for s in r.more] for r in find_private(docs).collect() if r.more}
+    assert more == {5003: ["q7Rt2LmX9vKd4WzP"]}
+
+
 def test_license_notices_and_phrases(spark):
     rows = spark.createDataFrame([
         (1, "x. Licensed under CC BY-NC 4.0. ALL rights reserved"), (2, "Released under the MIT License."),
