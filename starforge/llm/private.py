@@ -7,8 +7,9 @@ score each from its format (length, share of digits, capitals and symbols, check
 context (the text before it).  Of overlapping candidates the best scored is kept.
 
 All texts are searched once and what is found is stored.  Candidates are labelled by strict rules, on
-which the trees generalise: a candidate that is one of the fixed formats, or that an assignment or a
-key prefix marks as a secret, counts as private, all others as harmless.  The trees learn from about
+which the trees generalise: a candidate that is one of the fixed formats, that an assignment or a key
+prefix marks as a secret, or that a word in front or a national format marks as a phone, identity or
+account number, counts as private, all others as harmless.  The trees learn from about
 ``EXAMPLES`` candidates of each kind and label, drawn from all documents, so that rare ones are among
 them.  All candidates set each kind's threshold: the lowest score at which ``PRECISION`` of what is
 taken is private.
@@ -44,7 +45,17 @@ GENERATORS = {
     "number": r"[0-9](?:[ ().:/-]{0,2}[0-9]){6,}+",
     "secret": r"(?<![A-Za-z0-9_+/=-])(?=[^0-9\s]{0,40}[0-9])(?=[^A-Za-z\s]{0,40}[A-Za-z])[A-Za-z0-9_+/=-]{12,}+",
 }
-FEATURES = ["size", "digits", "capitals", "symbols", "spaces", "luhn", "assigned", "quoted", "named", "plus", "secret"]
+#: Words that, right in front of a number, say that it belongs to a person.
+CALLED = (
+    r"(?:^|[^a-z])(?:phone|telephone|tel|mobile|cell|fax|ssn|social security|card|iban|passport|account)"
+    r"(?: (?:number|no|nr|is))*[^a-z0-9]*$"
+)
+#: National phone and identity numbers; a candidate begins with its first digit, so behind an opening bracket.
+NATIONAL = (
+    r"^(?:[2-9][0-9]{2}(?:\) ?|[ .-])[2-9][0-9]{2}[ .-][0-9]{4}"
+    r"|(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})$"
+)
+FEATURES = ["size", "digits", "capitals", "symbols", "spaces", "luhn", "assigned", "quoted", "named", "plus", "secret", "called", "national"]
 _SPAN = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
@@ -103,6 +114,8 @@ def candidates(text: Column) -> Column:
                 flag(before.rlike("[=:]\\s*[\"']?$") | value.rlike("^[a-z_]+=")).alias("assigned"), flag(before.rlike("[\"']$")).alias("quoted"),
                 flag(before.rlike("pass|token|key|secret|phone|tel|card|iban|ssn")).alias("named"),
                 flag(before.endswith("+")).alias("plus"), flag(F.lit(kind == "secret")).alias("secret"),
+                flag(before.rlike(CALLED) if kind == "number" else F.lit(False)).alias("called"),
+                flag(value.rlike(NATIONAL) if kind == "number" else F.lit(False)).alias("national"),
             )
         return one
 
@@ -139,7 +152,7 @@ def learn(found: DataFrame) -> tuple[GBTClassificationModel | None, dict[str, fl
     rows = found.select("key", "plain", F.explode("found").alias("c"))
     strict = F.exists("plain", lambda p: _overlaps(p, F.col("c"))) | (
         (F.col("c.kind") == "secret") & ((F.col("c.assigned") > 0) | F.col("c.value").rlike("^(AKIA|ghp_|sk-|xox)"))
-    )
+    ) | (F.col("c.called") > 0) | (F.col("c.national") > 0)
     examples = rows.select("key", "c.start", "c.kind", *["c." + f for f in FEATURES], strict.cast("double").alias("label"))
     groups = examples.groupBy("kind", "label").count().collect()
     if len({g.label for g in groups}) < 2:

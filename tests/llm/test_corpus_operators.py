@@ -219,6 +219,14 @@ def test_a_single_secret_among_many_documents_is_found(spark):
     assert more == {5003: ["q7Rt2LmX9vKd4WzP"]}
 
 
+def test_numbers_outside_the_fixed_formats_are_found(spark):
+    # The numbers are made up for the test.
+    made = ["phone (202) 555-0100", "ssn 123-45-6789", "call 303-555-0{} now", "account no. 55{}0071", "built in 1200300{}", "on 2024-01-15 at 10:{}"]
+    docs = spark.createDataFrame([(i, made[i % 6].format(100 + i % 800)) for i in range(600)], "doc_id long, text string")
+    more = {r.doc_id: [s.value for s in r.more] for r in find_private(docs).collect()}
+    assert [more[i] for i in range(6)] == [["202) 555-0100"], ["123-45-6789"], ["303-555-0102"], ["551030071"], [], []]
+
+
 def test_license_notices_and_phrases(spark):
     rows = spark.createDataFrame([
         (1, "x. Licensed under CC BY-NC 4.0. ALL rights reserved"), (2, "Released under the MIT License."),
