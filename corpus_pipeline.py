@@ -27,10 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the least id.  Rows sharing an id stay together."""
-    groups = near_duplicates(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept id"]), "left_semi")
+    """One document of each near-duplicate group: that with the least id, then the least hash of its text."""
+    # Ids may repeat, with the same text or another; equal rows count once.
+    rows = docs.withColumn("kept row", F.struct("doc_id", F.xxhash64("text").alias("copy")))
+    groups = near_duplicates(rows, key="kept row")
+    first = groups.filter(F.col("kept row") == F.col("component_id")).select("kept row")
+    return rows.join(first, "kept row", "left_semi").dropDuplicates(["kept row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

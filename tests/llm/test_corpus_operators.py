@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_near_duplicates
 from starforge.llm.decontaminate import decontaminate, find_contamination
 from starforge.llm.licenses import scan_licenses
 from starforge.llm import lines as line_groups
@@ -148,6 +149,13 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert got == {i: (prints[i], label[i]) for i in range(len(texts))}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    one, other = (" ".join("{}{}".format(c, i) for i in range(60)) for c in "ab")
+    rows = [(1, one), (1, one), (1, other), (2, one), (2, other), (None, "c d e f g h"), (None, "c d e f g h")]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, one), (1, other), (None, "c d e f g h")]
+
+
 def test_thresholds_share_out_the_distance():
     cost, chosen = allocate_thresholds([[0, 1, 9], [0, 5, 6], [0, 2, 3]], 2)
     assert sum(t + 1 for t in chosen) == 3 and cost == 4 and chosen == [0, -1, 1]
