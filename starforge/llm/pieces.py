@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,21 +149,20 @@ class PieceEncoder:
         """(ids, starts, ends) of each text."""
         normal = [self.normalise(text) for text in texts]
         parts = [list(self._parts(text)) for text, _ in normal]
-        made = iter(self._encoder.encode([p for own in parts for p in own], num_threads=1))
+        made = iter(self._encoder.encode_as_numpy([p for own in parts for p in own], num_threads=1))
         out = []
         for own, (_, source) in zip(parts, normal):
-            ids = [(part, next(made)) for part in own]
-            flat = np.array([i for _, some in ids for i in some], np.int32)
+            flat = np.concatenate([next(made) for _ in own])
             sizes = self._sizes[flat]
             if self._unknown in flat:  # an unknown piece is as long as what it stands for
-                pieces = [p for part, _ in ids for p in self._encoder.encode(part, out_type=str)]
+                pieces = [p for part in own for p in self._encoder.encode(part, out_type=str)]
                 sizes = np.where(flat == self._unknown, [len(p.encode()) for p in pieces], sizes)
             ends = np.cumsum(sizes)
             out.append((flat, source[ends - sizes].astype(np.int32), source[ends].astype(np.int32)))
         return out
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        """The library's text for each list of ids."""
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        """The library's text for each text's ids."""
         return self._decoder.decode(ids, num_threads=1) if ids else []
 
 
@@ -220,7 +220,8 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, key: str = "doc_
         for batch in batches:
             for row in range(0, batch.num_rows, 500):
                 part = batch.slice(row, 500)
-                texts = encoder.decode([ids or [] for ids in part.column("ids").to_pylist()])
+                ids, sizes = part.column("ids"), pc.list_value_length(part.column("ids")).fill_null(0)
+                texts = encoder.decode(np.split(ids.flatten().to_numpy(), np.cumsum(sizes)[:-1]))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["key", "ids", "text"])
 
     kind = encoded.schema[key].dataType.simpleString()
