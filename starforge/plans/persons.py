@@ -28,14 +28,6 @@ from starforge.sources.store import TableStore
 KEY = "business_entity_id"
 VALUES = ["person_type", "title", "first_name", "middle_name", "last_name", "email_promotion"]
 PERSON_COLUMNS = [KEY, *VALUES, "modified_date"]
-AUDIT_COLUMNS = [
-    "error_time", "user_name", "error_procedure", "error_message", "error_number",
-    "error_state", "error_severity", "error_line", "batch_id",
-]
-AUDIT_SCHEMA = (
-    "error_time timestamp_ntz, user_name string, error_procedure string, error_message string, "
-    "error_number string, error_state string, error_severity int, error_line int, batch_id bigint"
-)
 PROCEDURE = "person_audited_merge"
 
 
@@ -87,13 +79,30 @@ def key_history(persons: DataFrame, applied: DataFrame) -> DataFrame:
     return out
 
 
+def last_applied(changes: DataFrame) -> DataFrame:
+    """Each key's row from its last applied batch, as the master stores it."""
+    last = applied_changes(changes).groupBy(KEY).agg(F.max(F.struct("batch_id", *VALUES, "sent_at")).alias("__v"))
+    return last.select(KEY, *[F.col("__v." + c).alias(c) for c in VALUES], F.col("__v.sent_at").alias("modified_date"))
+
+
+def upsert_rows(persons: DataFrame, last: DataFrame) -> DataFrame:
+    """``persons`` with the rows of ``last`` updated or inserted."""
+    return merge_upsert(persons.select(*PERSON_COLUMNS), last, [KEY], check=False)
+
+
 def build_person_upsert(persons: DataFrame, changes: DataFrame) -> DataFrame:
     """The person master after applying every change batch in order."""
-    applied = applied_changes(changes)
-    last = applied.groupBy(KEY).agg(
-        F.max(F.struct("batch_id", *VALUES, "sent_at")).alias("__v")
-    ).select(KEY, *[F.col("__v." + c).alias(c) for c in VALUES], F.col("__v.sent_at").alias("modified_date"))
-    return merge_upsert(persons.select(*PERSON_COLUMNS), last, [KEY], check=False).select(*PERSON_COLUMNS)
+    return upsert_rows(persons, last_applied(changes))
+
+
+def store_persons(store: TableStore, persons: DataFrame) -> DataFrame:
+    """Write the person master, cut into buckets by key."""
+    return store.write("persons", persons.select(*PERSON_COLUMNS), keys=[KEY])
+
+
+def upsert_persons(store: TableStore, changes: DataFrame) -> DataFrame:
+    """Apply all change batches to the stored master; only the buckets of changed persons are rewritten."""
+    return store.merge("persons", last_applied(changes), upsert_rows)
 
 
 def build_person_change_feed(persons: DataFrame, changes: DataFrame) -> DataFrame:
@@ -160,27 +169,20 @@ def run_audited_merge(
     persons = store.read("persons")
     if persons is None:
         raise ValueError("the store holds no persons table")
-    report = build_batch_report(persons, changes).cache()
-    new_persons = build_person_upsert(persons, changes)
-    store.write("persons", new_persons)
-    failed = report.filter(F.col("status") == "failed")
+    report = store.write("merge_report", build_batch_report(persons, changes))
+    upsert_persons(store, changes)
     stamp = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
-    who = F.lit(user) if user is not None else F.current_user()
-    audit = failed.select(
+    audit = report.filter(F.col("status") == "failed").select(
         stamp.alias("error_time"),
-        who.alias("user_name"),
+        (F.lit(user) if user is not None else F.current_user()).alias("user_name"),
         F.lit(PROCEDURE).alias("error_procedure"),
-        F.concat(F.lit("batch "), F.col("batch_id").cast("string"),
-                 F.lit(" holds different rows for one key")).alias("error_message"),
-        F.lit("DUPLICATE_SOURCE_KEY").alias("error_number"),
-        F.lit("23000").alias("error_state"),
-        F.lit(16).alias("error_severity"),
-        F.lit(None).cast("int").alias("error_line"),
+        F.concat(F.lit("batch "), F.col("batch_id").cast("string"), F.lit(" holds different rows for one key")).alias("error_message"),
+        F.lit("DUPLICATE_SOURCE_KEY").alias("error_code"),
         "batch_id",
     )
     if not store.exists("merge_audit"):
-        store.write("merge_audit", spark.createDataFrame([], AUDIT_SCHEMA))
-    n_failed = failed.count()
+        store.write("merge_audit", audit.limit(0))
+    n_failed = report.filter(F.col("status") == "failed").count()
     if n_failed:
         store.append("merge_audit", audit)
         raise BatchesFailedError("{} change batch(es) failed".format(n_failed), report)
@@ -190,7 +192,10 @@ def run_audited_merge(
 # ------------------------------------------------- entry points over a folder
 
 def person_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return build_person_upsert(read_table(spark, root, "persons"), read_table(spark, root, "person_changes"))
+    """Write the person master to a fresh store, apply all change batches and return it as stored."""
+    store = TableStore(spark, run_dir(spark, "person_upsert"))
+    store_persons(store, read_table(spark, root, "persons"))
+    return upsert_persons(store, read_table(spark, root, "person_changes"))
 
 
 def person_change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +213,7 @@ def person_audited_merge(spark: SparkSession, root: str) -> DataFrame:
     report is returned either way.
     """
     store = TableStore(spark, run_dir(spark, "person_audited_merge"))
-    store.write("persons", read_table(spark, root, "persons").select(*PERSON_COLUMNS))
+    store_persons(store, read_table(spark, root, "persons"))
     try:
         return run_audited_merge(spark, store, read_table(spark, root, "person_changes"))
     except BatchesFailedError as failure:

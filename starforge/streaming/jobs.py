@@ -2,7 +2,8 @@
 
 Every job reads a folder of arriving files with a declared schema and
 handles each micro-batch in ``foreachBatch``.  Results are published to a
-``TableStore`` as new table versions; each version records the id of the
+``TableStore`` as new table versions, which write only the new rows or the
+buckets of keys that changed; each version records the id of the
 micro-batch that produced it, so a micro-batch replayed after a restart
 is recognised and skipped.  Together with the stream checkpoint this makes
 every job resume without losing or repeating rows.
@@ -21,10 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.plans.crime import parse_street_lines
-from starforge.plans.matches import (
-    build_clean_matches, build_team_name_conformance, latest_versions,
-)
-from starforge.plans.persons import PERSON_COLUMNS, build_person_upsert
+from starforge.plans.matches import build_team_name_conformance, conform_matches, latest_versions
+from starforge.plans.persons import KEY, last_applied, store_persons, upsert_rows
 from starforge.sources.store import TableStore
 
 EPOCH = "epoch"
@@ -62,34 +61,37 @@ def run_file_stream(
 def review_upsert_handler(store: TableStore, order: str, table: str = "reviews"):
     """Keep one current version per review id: most useful, later arrival on ties."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        if _already_done(store, table, epoch):
-            return
-        current = store.read(table)
-        rows = batch.distinct() if current is None else current.unionByName(batch).distinct()
+    def best(rows: DataFrame) -> DataFrame:
         cols = [c for c in rows.columns if c not in ("review_id", "useful", order)]
-        best = rows.groupBy("review_id").agg(
+        return rows.groupBy("review_id").agg(
             F.max(F.struct("useful", order, *cols)).alias("__v")
         ).select("review_id", "__v.*").select(*rows.columns)
-        store.write(table, best, {EPOCH: epoch})
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        if _already_done(store, table, epoch):
+            return
+        if store.exists(table):
+            store.merge(table, batch, lambda old, new: best(old.unionByName(new)), {EPOCH: epoch})
+        else:
+            store.write(table, best(batch), {EPOCH: epoch}, keys=["review_id"])
 
     return handle
 
 
 def review_daily_count_handler(store: TableStore, order: str):
     """Count each review id once, in the business and day of its first arriving version."""
+    table = "review_first_versions"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _already_done(store, "review_first_versions", epoch):
+        if _already_done(store, table, epoch):
             return
-        seen = store.read("review_first_versions")
         firsts = batch.groupBy("review_id").agg(
             F.min_by(F.struct("business_id", "date", "stars"), F.col(order)).alias("__v")
         ).select("review_id", "__v.*")
+        seen = store.read(table)
         if seen is not None:
             firsts = firsts.join(seen.select("review_id"), "review_id", "left_anti")
-        rows = firsts.select("review_id", "business_id", "date", "stars")
-        store.write("review_first_versions", rows if seen is None else seen.unionByName(rows), {EPOCH: epoch})
+        store.append(table, firsts.select("review_id", "business_id", "date", "stars"), {EPOCH: epoch})
 
     return handle
 
@@ -104,39 +106,55 @@ def daily_counts_view(store: TableStore) -> DataFrame:
 
 # -------------------------------------------------------------------- crime
 
-def crime_record_handler(root: str):
-    """Append each micro-batch's parsed records and rejects under its own batch folder.
+def crime_record_handler(store: TableStore):
+    """Append parsed lines to ``crime_records`` and rejected ones to ``crime_quarantine``, each line once.
 
-    Writing a batch to a folder named by its id makes a replay overwrite
-    the same folder instead of adding rows twice.
+    A line that arrives again, in this micro-batch or a later one, is found by its file and number;
+    only the buckets of the files at hand are searched for it.
     """
+    place = ["file_path", "line_no"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        records, rejects = parse_street_lines(batch)
-        records.write.mode("overwrite").parquet("{}/records/{}={}".format(root, EPOCH, epoch))
-        rejects.write.mode("overwrite").parquet("{}/quarantine/{}={}".format(root, EPOCH, epoch))
+        for table, rows in zip(("crime_records", "crime_quarantine"), parse_street_lines(batch)):
+            if _already_done(store, table, epoch):
+                continue
+            if store.exists(table):
+                stored = store.read(table, store.buckets_of(table, rows)).select(*place)
+                store.append(table, rows.join(stored, place, "left_anti"), {EPOCH: epoch})
+            else:
+                store.write(table, rows, {EPOCH: epoch}, keys=["file_path"])
 
     return handle
 
 
-def crime_records(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root + "/records").drop(EPOCH)
-
-
 # ------------------------------------------------------------------ matches
 
 def match_clean_handler(store: TableStore, master: DataFrame):
-    """Keep the latest staged version of each match and republish the clean rows."""
+    """Keep the latest staged version of each match and the clean rows current.
+
+    Both tables are cut by division and day, so that a micro-batch touches the same buckets of both.
+    """
+    latest, clean = "match_stage_latest", "clean_matches"
+
+    def versions(rows: DataFrame) -> DataFrame:
+        return latest_versions(rows.drop("match_day")).withColumnRenamed("__date", "match_day")
+
+    def conformed(rows: DataFrame) -> DataFrame:
+        stage = rows.drop("match_day")
+        return conform_matches(stage, build_team_name_conformance(stage, master))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if _already_done(store, "clean_matches", epoch):
-            return
-        state = store.read("match_stage_latest")
-        rows = batch if state is None else state.unionByName(batch)
-        latest = latest_versions(rows).drop("__date")
-        latest = store.write("match_stage_latest", latest, {EPOCH: epoch})
-        clean = build_clean_matches(latest, build_team_name_conformance(latest, master))
-        store.write("clean_matches", clean.drop("row_id"), {EPOCH: epoch})
+        new = versions(batch)
+        if not store.exists(latest):
+            store.write(latest, new, {EPOCH: epoch}, keys=["division", "match_day"])
+        elif not _already_done(store, latest, epoch):
+            store.merge(latest, new, lambda old, rows: versions(old.unionByName(rows)), {EPOCH: epoch})
+        if not store.exists(clean):
+            store.write(clean, conformed(store.read(latest)), {EPOCH: epoch}, keys=["division", "match_date"])
+        elif not _already_done(store, clean, epoch):
+            touched = store.read(latest, store.buckets_of(latest, new))
+            days = new.select("division", F.col("match_day").alias("match_date"))
+            store.merge(clean, days, lambda *_: conformed(touched), {EPOCH: epoch})
 
     return handle
 
@@ -153,13 +171,16 @@ def person_batch_handler(store: TableStore):
     def handle(batch: DataFrame, epoch: int) -> None:
         if _already_done(store, "persons", epoch):
             return
-        first = store.read("persons_before_stream")
-        if first is None:
-            first = store.write("persons_before_stream", store.read("persons"))
+        if not store.exists("persons_before_stream"):
+            first = store_persons(store, store.read("persons"))
+            store.write("persons_before_stream", first, keys=[KEY])
         if not _already_done(store, "person_change_log", epoch):
-            log = store.read("person_change_log")
-            store.write("person_change_log", batch if log is None else log.unionByName(batch), {EPOCH: epoch})
-        updated = build_person_upsert(first, store.read("person_change_log")).select(*PERSON_COLUMNS)
-        store.write("persons", updated, {EPOCH: epoch})
+            store.append("person_change_log", batch, {EPOCH: epoch})
+        log = store.read("person_change_log")
+        # A late row can turn a whole batch down, so all persons of the batches at hand are looked at again.
+        moved = log.join(batch.select("batch_id").distinct(), "batch_id", "left_semi").filter(F.col(KEY).isNotNull())
+        touched = store.buckets_of("persons", moved)
+        last = last_applied(log).filter(store.bucket("persons").isin(touched))
+        store.merge("persons", moved, lambda *_: upsert_rows(store.read("persons_before_stream", touched), last), {EPOCH: epoch})
 
     return handle

@@ -6,7 +6,7 @@ from starforge.plans.crime import parse_street_lines
 from starforge.plans.reviews import build_business_reviewer_estimate, build_review_fact
 from starforge.session import run_dir
 from starforge.sources.store import TableStore
-from starforge.streaming.jobs import daily_counts_view, person_batch_handler, review_daily_count_handler
+from starforge.streaming.jobs import crime_record_handler, daily_counts_view, person_batch_handler, review_daily_count_handler
 
 PERSON = "business_entity_id long, person_type string, title string, first_name string, middle_name string, last_name string, email_promotion int"
 
@@ -55,3 +55,16 @@ def test_a_review_is_counted_once_however_often_it_arrives(spark):
     for epoch in (0, 0, 1):
         handle(rows, epoch)
     assert [(r.reviews, r.avg_stars) for r in daily_counts_view(store).collect()] == [(2, 3.0)]
+
+
+def test_a_crime_line_that_arrives_again_is_stored_once(spark):
+    store = TableStore(spark, run_dir(spark, "test-crimes"))
+    path = "d/2020-01/2020-01-metropolitan-street.csv"
+    lines = [(path, n, "x,2020-01,M,M,-0.1,51.5,Here,E1,Area,Theft,None," if n < 4 else "broken") for n in range(2, 6)]
+    feed = lambda rows: spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    handle = crime_record_handler(store)
+    for epoch, rows in enumerate([lines[:2], lines, lines + lines]):
+        handle(feed(rows), epoch)
+        handle(feed(rows), epoch)
+    assert sorted(r.line_no for r in store.read("crime_records").collect()) == [2, 3]
+    assert sorted(r.line_no for r in store.read("crime_quarantine").collect()) == [4, 5]
