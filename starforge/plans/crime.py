@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.session import read_table, run_dir
+from starforge.sources.lines import list_files, read_lines, write_lines
+from starforge.sources.store import TableStore
 
 STREET_SUFFIX = "metropolitan-street.csv"
 # Street CSV header columns, in file order, and their output names.
@@ -54,8 +56,13 @@ def split_csv_line(line) -> Column:
 
 
 def parse_street_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed records and rejected lines ``(file_path, line_no, line)``."""
-    parsed = street_lines(lines).withColumn("__f", split_csv_line("line"))
+    """Typed records and rejected lines ``(file_path, line_no, line)`` of the street files among ``lines``."""
+    return parse_lines(street_lines(lines))
+
+
+def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed records and rejected lines of street lines without headers."""
+    parsed = lines.withColumn("__f", split_csv_line("line"))
     fields = {
         name: F.when(F.get(F.col("__f"), i) != "", F.get(F.col("__f"), i))
         for i, name in enumerate(STREET_FIELDS)
@@ -129,32 +136,34 @@ def build_crime_location_top(lines: DataFrame, k: int = TOP_LOCATIONS) -> DataFr
 def consolidate_street_csv(lines: DataFrame, out_dir: str, file_name: str = "street.csv") -> DataFrame:
     """Write every street line (headers dropped) into one CSV file with a single header.
 
-    Lines are written as they are, in file path then line order, after one
-    copy of the street header.  The output folder is replaced.  Returns the
-    kept lines.  The single file is written by one task; that is the point
-    of this export.
+    Lines are written as they are, in file path then line order, after one copy of the street header.
+    An earlier file of that name is replaced.  Returns the kept lines.
     """
-    spark = lines.sparkSession
-    street = lines.filter(is_street_file("file_path"))
-    header = street.filter(F.col("line_no") == 1).agg(
-        F.min_by("line", "file_path").alias("line")
-    ).select(F.lit("").alias("file_path"), F.lit(0).alias("line_no"), "line")
+    headers = lines.filter(is_street_file("file_path") & (F.col("line_no") == 1))
+    header = headers.agg(F.min_by("line", "file_path")).first()[0]
     kept = street_lines(lines).select("file_path", "line_no", "line")
-    ordered = header.filter(F.col("line").isNotNull()).unionByName(kept).orderBy("file_path", "line_no")
-    staging = out_dir.rstrip("/") + "/_staging"
-    ordered.select("line").coalesce(1).write.mode("overwrite").text(staging)
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    fs = Path(out_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    target = Path(out_dir.rstrip("/") + "/" + file_name)
-    if fs.exists(target):
-        fs.delete(target, False)
-    parts = [s.getPath() for s in fs.listStatus(Path(staging)) if s.getPath().getName().startswith("part-")]
-    fs.rename(parts[0], target)
-    fs.delete(Path(staging), True)
+    write_lines(kept, "line", ["file_path", "line_no"], out_dir, file_name, header)
     return kept
 
 
+def load_street_files(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Load every street CSV below ``folder`` into the tables ``crime_records`` and ``crime_quarantine``.
+
+    Returns one row per file: its path, the month folder that holds it, and how many of its lines were
+    accepted and rejected.  Files with nothing but a header count too, files without any line don't.
+    """
+    pattern = "*" + STREET_SUFFIX
+    records, rejects = parse_lines(read_lines(spark, folder, pattern).filter("line_no > 1"))
+    kinds = {"records": store.write("crime_records", records), "rejected": store.write("crime_quarantine", rejects)}
+    report = list_files(spark, folder, pattern).select(
+        "file_path", F.nullif(F.regexp_extract("file_path", "([^/]*)/[^/]*$", 1), F.lit("")).alias("month")
+    )
+    for name, rows in kinds.items():
+        counts = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias(name))
+        report = report.join(counts, "file_path", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("long"))
+    return report
+
+
 def crime_street_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed records; rejected lines go to a quarantine table in a fresh shared folder."""
     records, rejects = parse_street_lines(read_table(spark, root, "crime_lines"))

@@ -1,4 +1,4 @@
-"""File sources and sinks: JSON-lines folders, typed CSV landing, Parquet stars, CSV exports."""
+"""File sources and sinks: JSON-lines folders, typed CSV landing, Parquet stars."""
 
 from __future__ import annotations
 
@@ -85,9 +85,3 @@ def write_parquet_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str
         df.write.mode("overwrite").parquet(path)
         out[name] = df.sparkSession.read.parquet(path)
     return out
-
-
-def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
-    """Write a CSV export with one header per file; ``single_file`` uses one writer task."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", header).csv(path)
