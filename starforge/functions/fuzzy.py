@@ -21,7 +21,7 @@ loop over ``b``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions._cols import col_of
@@ -105,3 +105,11 @@ def register_fuzzy_functions(spark, name: str = "fuzzy_score") -> None:
         "RETURNS TABLE (score DOUBLE) RETURN "
         "SELECT s FROM (SELECT {n}(a, b) AS s) WHERE s IS NOT NULL".format(n=name)
     )
+
+
+def fuzzy_match_lateral(rows: DataFrame, a: str, b: str, score: str = "score") -> DataFrame:
+    """``rows`` with the score of their columns ``a`` and ``b``, less rows where no character matches."""
+    spark = rows.sparkSession
+    register_fuzzy_functions(spark)
+    matched = "SELECT r.*, m.score AS `{}` FROM {{rows}} r, LATERAL fuzzy_match(r.`{}`, r.`{}`) m"
+    return spark.sql(matched.format(score, a, b), rows=rows)

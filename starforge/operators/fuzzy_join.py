@@ -1,87 +1,101 @@
-"""Similarity theta-join on the positional fuzzy score.
-
-Only distinct texts are scored: both sides are reduced to their distinct
-match texts first, pairs are scored once, and callers join results back.
-
-Pruning is exact.  For texts that are not equal (ignoring case and
-trailing spaces) and a right text without ``_``, positions of the padded
-left text beyond its own length can never earn, so the score is at most
-``100 * len(a) / max(len(a), len(b))``.  Pairs whose bound cannot pass the
-threshold are dropped before scoring.
-
-Plan choice: when a distinct side holds at most ``max_broadcast_rows``
-texts (the right side is checked first) it is broadcast and each partition
-of the other side scores against it locally.  Past that size the join becomes an equi-join on a
-length band: a left text of length ``n`` can only pass against right texts
-of trimmed length ``<= floor(n * 100 / threshold)`` (or those holding
-``_``), so the left side is expanded over those lengths and both sides
-shuffle on the band key.
+"""Similarity join on the positional fuzzy score, from an index of characters and lengths.
+
+A pair can only reach a threshold if most characters of the left text occur in the right one.  So of
+any few positions of the left text, one more than may stay without a partner, at least one has its
+character in the right text.  Each left text is looked up by the characters of such positions, the
+rarest ones, and by the lengths that a partner may have, in steps of a quarter.  What the index offers is dropped again if
+too few characters are shared; only the rest is scored.  Pruning is exact: no passing pair is lost.
+
+Three cases go by keys of their own, as no character need be shared: equal texts, right texts holding
+``_`` (which the score pads left texts with), and left texts that are mostly spaces.
+
+Only distinct texts are compared, and pairs are joined back to the callers' rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.fuzzy import MAX_SCORED_CHARS, fuzzy_score
 
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
+# Common letters last; characters that are not listed count as rare.  The order only affects speed.
+_BY_RARITY = "zqxjkvbpygfwmucldrhsnioate"
+# Keys that no letter and length have.
+_EQUAL, _PAD, _ANY = "equal ", "padded", "any"
+
+
+def _cut(text: str) -> Column:
+    return F.lower(F.substring(F.col(text), 1, MAX_SCORED_CHARS))
+
+
+def _length(text: str) -> Column:
+    return F.char_length(F.substring(F.col(text), 1, MAX_SCORED_CHARS))
+
+
+def _characters(text: Column) -> Column:
+    places = F.filter(F.sequence(F.lit(0), F.char_length(text)), lambda i: i > 0)
+    return F.transform(places, lambda i: F.substring(text, i, F.lit(1)))
+
+
+def _step(length: Column) -> Column:
+    return F.floor(F.log(F.greatest(length, F.lit(1)).cast("double")) / math.log(1.25)).cast("int")
+
+
+def _equal_key(text: str) -> Column:
+    return F.concat(F.lit(_EQUAL), F.lower(F.rtrim(F.col(text))))
+
+
+def _letter_key(letter: Column, step: Column) -> Column:
+    return F.concat(letter, step.cast("string"))
+
+
+def _left_keys(text: str, least: float) -> Column:
+    """The keys under which partners of a left text are found; ``least`` is the share of the score to reach."""
+    low = _cut(text)
+    length = F.greatest(_length(text), F.char_length(low))  # a few letters grow longer in lower case
+    longest = F.least(F.floor(length / least).cast("int"), F.lit(MAX_SCORED_CHARS))
+    letters = F.filter(_characters(low), lambda c: c != " ")
+    # One more than may lack a partner, and what lower case has pushed out of the compared places.
+    needed = (F.floor(longest * (1 - least)) + 1 + length - _length(text)).cast("int")
+    ranked = F.array_sort(F.transform(letters, lambda c: F.struct(F.position(c, F.lit(_BY_RARITY)).alias("rank"), c.alias("sign"))))
+    rare = F.array_distinct(F.slice(ranked, F.lit(1), needed)["sign"])
+    # Behind the end of a shorter partner, each further letter costs one place more.
+    shortest = F.greatest(F.floor(F.size(letters) - length * math.sqrt(2 * (1 - least))) - 1, F.lit(0))
+    steps = F.sequence(_step(shortest), _step(longest))
+    signs = F.flatten(F.transform(rare, lambda c: F.transform(steps, lambda n: _letter_key(c, n))))
+    return F.concat(F.array(_equal_key(text), F.lit(_PAD)), F.when(F.size(letters) < needed, F.array(F.lit(_ANY))).otherwise(signs))
+
+
+def _right_keys(text: str) -> Column:
+    low = _cut(text)
+    signs = F.transform(F.array_distinct(_characters(low)), lambda c: _letter_key(c, _step(_length(text))))
+    padded = F.when(F.contains(low, F.lit("_")), F.lit(_PAD))
+    return F.array_compact(F.concat(F.array(_equal_key(text), F.lit(_ANY), padded), signs))
 
 
-def _bound_ok(a: str, b: str, threshold: float, inclusive: bool):
-    la = F.char_length(F.substring(F.col(a), 1, MAX_SCORED_CHARS))
-    lb = F.char_length(F.substring(F.col(b), 1, MAX_SCORED_CHARS))
-    L = F.greatest(la, lb)
-    equal = F.lower(F.rtrim(F.col(a))) == F.lower(F.rtrim(F.col(b)))
-    has_underscore = F.instr(F.col(b), "_") > 0
-    bound = la * F.lit(100.0)
-    passes = bound >= F.lit(threshold) * L if inclusive else bound > F.lit(threshold) * L
-    return equal | has_underscore | passes | F.col(a).isNull() | F.col(b).isNull()
+def candidate_pairs(left: DataFrame, right: DataFrame, a: str, b: str, threshold: float) -> DataFrame:
+    """Pairs of distinct texts ``(a, b)`` that may score ``threshold`` or more, each once."""
+    least = (threshold - 0.005) / 100  # scores are rounded to two places
+    texts = lambda rows, c: rows.select(c).distinct().filter(F.col(c).isNotNull())
+    lt = texts(left, a).select(a, F.explode(_left_keys(a, least)).alias("__key"))
+    rt = texts(right, b).select(b, F.explode(_right_keys(b)).alias("__key"))
+    lacking = F.char_length(F.call_function("translate", _cut(a), F.concat(_cut(b), F.lit(" ")), F.lit("")))
+    enough = (F.char_length(_cut(a)) - lacking) >= F.greatest(_length(a), _length(b)) * least
+    special = (F.col("__key") == _PAD) | (F.col("__key") == _ANY) | F.col("__key").startswith(_EQUAL)
+    return lt.join(rt, "__key").filter(special | enough).select(a, b).distinct()
 
 
 def fuzzy_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    a: str,
-    b: str,
-    threshold: float,
-    inclusive: bool = False,
-    score: str = "score",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    left: DataFrame, right: DataFrame, a: str, b: str, threshold: float, inclusive: bool = False, score: str = "score"
 ) -> DataFrame:
-    """All pairs of distinct ``left[a]`` and ``right[b]`` scoring above ``threshold``.
+    """All pairs of ``left`` and ``right`` rows whose texts score above ``threshold``.
 
-    ``score(a, b) > threshold`` (``>=`` when ``inclusive``).  Every passing
-    pair is kept.  ``left`` and ``right`` may carry other columns; they are
-    kept and rows sharing a text share its score.
+    ``score(a, b) > threshold`` (``>=`` when ``inclusive``).  ``threshold`` lies above 0.  Both sides may
+    carry other columns; rows sharing a text share its score.
     """
-    lt = left.select(a).distinct().filter(F.col(a).isNotNull())
-    rt = right.select(b).distinct().filter(F.col(b).isNotNull())
-    bound = _bound_ok(a, b, threshold, inclusive)
-    # Size checks stop counting one row past the limit.
-    if rt.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        cand = lt.join(F.broadcast(rt), bound)
-    elif lt.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        cand = F.broadcast(lt).join(rt, bound)
-    else:
-        band = F.floor(F.char_length(F.substring(F.col(a), 1, MAX_SCORED_CHARS)) * 100.0 / threshold)
-        lb = lt.withColumn(
-            "__band",
-            F.explode(
-                F.concat(
-                    F.array(F.lit(-1)),
-                    F.sequence(F.lit(0), F.least(band.cast("int"), F.lit(MAX_SCORED_CHARS))),
-                )
-            ),
-        )
-        rb = rt.withColumn(
-            "__band",
-            F.when(F.instr(F.col(b), "_") > 0, F.lit(-1)).otherwise(
-                F.char_length(F.rtrim(F.substring(F.col(b), 1, MAX_SCORED_CHARS)))
-            ),
-        )
-        cand = lb.join(rb, "__band").drop("__band").filter(bound)
-    scored = cand.withColumn(score, fuzzy_score(a, b))
+    scored = candidate_pairs(left, right, a, b, threshold).withColumn(score, fuzzy_score(a, b))
     keep = F.col(score) >= threshold if inclusive else F.col(score) > threshold
-    pairs = scored.filter(keep)
-    return left.join(pairs, a).join(right, b)
+    return left.join(scored.filter(keep), a).join(right, b)

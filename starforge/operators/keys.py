@@ -47,19 +47,24 @@ def global_row_number(
     ).drop("__mono", "__part", "__offset")
 
 
-def best_per_group(
-    df: DataFrame, by: Sequence[str], score: str, ascending: bool = False
-) -> DataFrame:
-    """Rows holding the best ``score`` of their group; ties are all kept."""
-    order = F.col(score).asc() if ascending else F.col(score).desc()
-    w = Window.partitionBy(*by).orderBy(order)
-    return df.withColumn("__rank", F.rank().over(w)).filter("__rank = 1").drop("__rank")
-
+def number_within(df: DataFrame, by: Sequence[str], order_by: Sequence, name: str) -> DataFrame:
+    """Add ``name`` numbering the rows of each group 1, 2, ... in ``order_by`` order.
 
-def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Exactly one row per group: the first in ``order``."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+    Groups may be of any size: the table is sorted across the cluster, and each partition's part of
+    a group continues from the parts before it.  NULL is a group like any other.
+    """
+    part = F.shiftright("__mono", _LOCAL_BITS)
+    rows = materialize(df.orderBy(*by, *order_by).withColumn("__mono", F.monotonically_increasing_id()))
+    runs = rows.groupBy(part.alias("__part"), *by).agg(F.min("__mono").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        "__part", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"), *[F.col(c).alias("__by_" + c) for c in by]
+    )
+    same = part == F.col("__part")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col("__by_" + c))
+    number = F.col("__before") + F.col("__mono") - F.col("__first") + 1
+    return rows.join(runs, same).select(*df.columns, number.alias(name))
 
 
 def rank_within(

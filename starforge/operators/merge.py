@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.keys import global_row_number, number_within
+
 
 class DuplicateSourceKeyError(ValueError):
     """The merge source holds more than one row for a key."""
@@ -109,16 +111,6 @@ def merge_full(
     return j.select(*cols)
 
 
-def merge_changes(target: DataFrame, source: DataFrame, on: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Upsert change feed: the action and new values of each affected key."""
-    j = _joined(target, source, on).filter(F.col("__action") != "KEEP")
-    return j.select(
-        *[F.col("s__" + k).alias(k) for k in on],
-        F.col("__action").alias("action"),
-        *[F.col("s__" + c).alias(c) for c in values],
-    )
-
-
 def before_after(target: DataFrame, source: DataFrame, on: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Upsert report: action plus ``old_`` and ``new_`` values of each affected key."""
     j = _joined(target, source, on).filter(F.col("__action") != "KEEP")
@@ -126,3 +118,31 @@ def before_after(target: DataFrame, source: DataFrame, on: Sequence[str], values
     for c in values:
         pairs += [F.col("t__" + c).alias("old_" + c), F.col("s__" + c).alias("new_" + c)]
     return j.select(*[F.col("s__" + k).alias(k) for k in on], F.col("__action").alias("action"), *pairs)
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's content; NULL counts as a value of its own."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
+def merge_by_content(
+    target: DataFrame, source: DataFrame, columns: Sequence[str], key: str, high_water: int
+) -> DataFrame:
+    """Compare a keyed table with a new load of the whole of it, row by row and by content alone.
+
+    Equal rows pair one to one, so repeated rows count.  Returns ``key``, ``action`` and ``columns``:
+    ``kept`` for each pair and ``deleted`` for target rows without a partner, both under their stored
+    key, and ``inserted`` for new source rows, whose keys follow ``high_water``.
+    """
+    hashed = lambda rows: rows.withColumn("__hash", row_hash(columns))
+    old = number_within(hashed(target.select(key, *columns)), ["__hash"], [key], "__nr")
+    new = number_within(hashed(source.select(*columns)), ["__hash"], [], "__nr")
+    values = lambda rows, side: rows.select("__hash", "__nr", F.struct(*[c for c in rows.columns if not c.startswith("__")]).alias(side))
+    pairs = values(old, "__old").join(values(new, "__new"), ["__hash", "__nr"], "full_outer")
+    stored = pairs.filter(F.col("__old").isNotNull()).select(
+        F.col("__old." + key).alias(key), F.when(F.col("__new").isNull(), "deleted").otherwise("kept").alias("action"),
+        *[F.col("__old." + c).alias(c) for c in columns],
+    )
+    fresh = pairs.filter(F.col("__old").isNull()).select("__hash", "__nr", "__new.*")
+    fresh = global_row_number(fresh, ["__hash", "__nr"], name=key, start=high_water + 1)
+    return stored.unionByName(fresh.select(key, F.lit("inserted").alias("action"), *columns))

@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import date_names, date_parts, parse_day_first_date
+from starforge.functions.fuzzy import fuzzy_match_lateral
 from starforge.functions.text import last_token, split_person_name, strip_last_token
-from starforge.operators.fuzzy_join import fuzzy_pairs
+from starforge.operators.fuzzy_join import candidate_pairs, fuzzy_pairs
 from starforge.operators.keys import assign_surrogate_keys, global_row_number, rank_within
 from starforge.operators.reshape import unpivot_roles
-from starforge.session import read_table, run_dir
+from starforge.session import materialize, read_table, run_dir
 from starforge.sources.store import TableStore
 
 UNKNOWN = "Unknown"
@@ -126,8 +127,15 @@ def build_team_name_conformance(
 
 
 def build_best_team_candidates(stage: DataFrame, master: DataFrame) -> DataFrame:
-    """Per raw name, every master tied at its highest score and how many there are."""
-    pairs = build_team_fuzzy_pairs(stage, master)
+    """Per raw name, every master tied at its highest score and how many there are.
+
+    Candidate texts are stored and scored by the SQL table function ``fuzzy_match``.
+    """
+    raw = raw_team_names(stage).withColumn("__a", strip_last_token("raw_name"))
+    teams = master.select("team").distinct().withColumn("__b", strip_last_token("team"))
+    texts = materialize(candidate_pairs(raw, teams, "__a", "__b", TEAM_THRESHOLD))
+    scored = fuzzy_match_lateral(texts, "__a", "__b").filter(F.col("score") > TEAM_THRESHOLD)
+    pairs = raw.join(scored, "__a").join(teams, "__b")
     w = Window.partitionBy("raw_name")
     return (
         pairs.withColumn("__top", F.max("score").over(w))
@@ -266,7 +274,7 @@ def resolve_referees(raw: DataFrame, masters: DataFrame) -> DataFrame:
     side; a text takes the first of them that resolves it.  Only texts they
     leave unresolved are scored in tier 4, and only those tier 4 leaves in
     tier 5, so fuzzy scoring is spent on the few texts that need it.  The
-    small sets of remaining texts are cached between tiers.  In the fuzzy
+    small sets of remaining texts are stored between tiers.  In the fuzzy
     tiers the best score wins, ties going to the master first by name,
     then surname.
     """
@@ -275,7 +283,7 @@ def resolve_referees(raw: DataFrame, masters: DataFrame) -> DataFrame:
             "__full": F.lower("raw_referee"),
             "__clean": F.lower(F.replace(F.col("raw_referee"), F.lit("?"), F.lit(""))),
         }
-    ).cache()
+    )
     m = masters.select("name", "surname")
 
     def tier_rows(df: DataFrame, tier: int, score: Column) -> DataFrame:
@@ -298,13 +306,13 @@ def resolve_referees(raw: DataFrame, masters: DataFrame) -> DataFrame:
     t2 = tier_rows(r.join(by_initial, r.__clean == by_initial.__k), 2, F.lit(100.0))
     by_surname = _unique_master_keys(m, F.lower("surname"))
     t3 = tier_rows(r.join(by_surname, r.__clean == by_surname.__k), 3, F.lit(100.0))
-    exact = best(t1.unionByName(t2).unionByName(t3)).cache()
+    exact = materialize(best(t1.unionByName(t2).unionByName(t3)))
 
-    rest = r.select("raw_referee").join(exact, "raw_referee", "left_anti").withColumn(
+    rest = materialize(r.select("raw_referee").join(exact, "raw_referee", "left_anti").withColumn(
         "__tok", last_token("raw_referee")
-    ).cache()
-    t4 = best(tier_rows(fuzzy_pairs(m, rest, "surname", "__tok", REFEREE_THRESHOLD), 4,
-                        F.col("score"))).cache()
+    ))
+    t4 = materialize(best(tier_rows(fuzzy_pairs(m, rest, "surname", "__tok", REFEREE_THRESHOLD), 4,
+                                    F.col("score"))))
     rest5 = rest.join(t4, "raw_referee", "left_anti").select("raw_referee").withColumn(
         "__b", F.concat(F.substring("raw_referee", 1, 1), last_token("raw_referee"))
     )
@@ -591,10 +599,10 @@ class MatchModel:
         self._cache: dict = {}
 
     def _get(self, name, build, keep: bool = False):
-        """Build a stage once; ``keep`` caches small, deterministic stages read by several others."""
+        """Build a stage once; ``keep`` stores small stages that several others read."""
         if name not in self._cache:
             df = build()
-            self._cache[name] = df.cache() if keep else df
+            self._cache[name] = materialize(df) if keep else df
         return self._cache[name]
 
     @property
@@ -916,8 +924,9 @@ def referee_season_discipline(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_resolved_matches(model: MatchModel, store: TableStore) -> DataFrame:
     """Replace the clean match table by the clean rows with the names of their resolved referees."""
+    clean = model.clean  # stored first, so that the referees are read from it
     resolved = model.resolution.select("raw_referee", "referee_name", "referee_surname")
-    rows = model.clean.join(resolved, F.trim(model.clean.referee) == F.col("raw_referee"), "left")
+    rows = clean.join(resolved, F.trim(clean.referee) == F.col("raw_referee"), "left")
     return store.write("clean_matches", rows.drop("raw_referee"))
 
 
