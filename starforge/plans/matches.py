@@ -28,6 +28,7 @@ from starforge.functions.fuzzy import fuzzy_match_lateral
 from starforge.functions.text import last_token, split_person_name, strip_last_token
 from starforge.operators.fuzzy_join import candidate_pairs, fuzzy_pairs
 from starforge.operators.keys import assign_surrogate_keys, global_row_number, rank_within
+from starforge.operators.range_join import overlap_join, range_join
 from starforge.operators.reshape import unpivot_roles
 from starforge.session import materialize, read_table, run_dir
 from starforge.sources.store import TableStore
@@ -393,22 +394,16 @@ def build_season_bounds(clean: DataFrame) -> DataFrame:
 def build_date_dimension(clean: DataFrame) -> DataFrame:
     """Calendar from 2000-01-01 to the last match date plus the Unknown day.
 
-    Each day is matched to the season whose bounds enclose it by expanding
-    every season into its days (a bounded calendar) and equi-joining, so
-    no range join is needed.  Two seasons enclosing one day is an error.
+    Each day belongs to the season whose bounds enclose it; two seasons that overlap are an error.
     """
     spark = clean.sparkSession
-    last = clean.agg(F.max("match_date")).first()[0]
-    bounds = build_season_bounds(clean)
-    season_days = bounds.select(
-        "season", "season_start_date", "season_finish_date",
-        F.explode(F.sequence("season_start_date", "season_finish_date")).alias("calendar_date"),
-    )
-    clash = season_days.groupBy("calendar_date").count().filter("count > 1").limit(1).collect()
+    bounds = materialize(build_season_bounds(clean).drop("matches"))
+    last = bounds.agg(F.max("season_finish_date")).first()[0]
+    others = bounds.select(*[F.col(c).alias("other_" + c) for c in bounds.columns])
+    both = overlap_join(bounds, others, ("season_start_date", "season_finish_date"), ("other_season_start_date", "other_season_finish_date"))
+    clash = both.filter("season < other_season").limit(1).collect()
     if clash:
-        raise ValueError(
-            "two seasons enclose {}; season bounds overlap".format(clash[0]["calendar_date"])
-        )
+        raise ValueError("the bounds of seasons {} and {} overlap".format(clash[0]["season"], clash[0]["other_season"]))
     if last is None or last < CALENDAR_START:
         days = spark.createDataFrame([], "calendar_date date")
     else:
@@ -421,7 +416,7 @@ def build_date_dimension(clean: DataFrame) -> DataFrame:
     parts = date_parts("calendar_date")
     names = date_names("calendar_date")
     cal = (
-        days.join(season_days, "calendar_date", "left")
+        range_join(days, bounds, "calendar_date", "season_start_date", "season_finish_date", "left")
         .join(match_days, "calendar_date", "left")
         .select(
             (F.datediff("calendar_date", F.lit(CALENDAR_START)) + 2).cast("int").alias("date_id"),

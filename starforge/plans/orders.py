@@ -34,18 +34,38 @@ def write_order_day_expansion(headers: DataFrame, path: str) -> DataFrame:
     return headers.sparkSession.read.parquet(path)
 
 
-def build_open_orders_per_day(headers: DataFrame) -> DataFrame:
-    """Distinct open orders and their summed total due on each day with any open order."""
+def order_events(headers: DataFrame) -> DataFrame:
+    """What each distinct order adds on its first day and takes away after its last: ``(customer_id, day, n, amt)``."""
     orders = headers.select(*HEADER_COLUMNS).distinct()
     start = F.to_date("order_date")
     span = F.greatest(F.coalesce(F.datediff(F.to_date("due_date"), start), F.lit(0)), F.lit(0))
     amount = F.coalesce(F.col("total_due"), F.lit(0).cast("decimal(19,4)"))
-    events = orders.select(
-        F.inline(F.array(
-            F.struct(start.alias("day"), F.lit(1).alias("n"), amount.alias("amt")),
-            F.struct(F.date_add(start, span + 1).alias("day"), F.lit(-1).alias("n"), (-amount).alias("amt")),
-        ))
+    return orders.select("customer_id", F.inline(F.array(
+        F.struct(start.alias("day"), F.lit(1).alias("n"), amount.alias("amt")),
+        F.struct(F.date_add(start, span + 1).alias("day"), F.lit(-1).alias("n"), (-amount).alias("amt")),
+    )))
+
+
+def build_customer_credit_peak(headers: DataFrame) -> DataFrame:
+    """The most each customer owed at once on open orders, the first day of it and the orders open then.
+
+    What is owed changes only on days when an order opens or has closed; a customer has at most as many
+    of those as the calendar has days, however many orders there are.
+    """
+    days = order_events(headers).groupBy("customer_id", "day").agg(F.sum("n").alias("n"), F.sum("amt").cast("decimal(38,4)").alias("amt"))
+    so_far = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    owed = days.select(
+        "customer_id", "day", F.sum("n").over(so_far).alias("open"), F.sum("amt").over(so_far).cast("decimal(38,4)").alias("due")
+    ).filter("open > 0")
+    peak = F.max_by(F.struct("due", "day", "open"), F.struct(F.col("due"), -F.unix_date("day"))).alias("peak")
+    return owed.groupBy("customer_id").agg(peak).select(
+        "customer_id", F.col("peak.due").alias("peak_due"), F.col("peak.day").alias("peak_day"), F.col("peak.open").alias("open_orders")
     )
+
+
+def build_open_orders_per_day(headers: DataFrame) -> DataFrame:
+    """Distinct open orders and their summed total due on each day with any open order."""
+    events = order_events(headers)
     deltas = events.groupBy("day").agg(
         F.sum("n").alias("dn"), F.sum("amt").cast("decimal(38,4)").alias("damt")
     )
@@ -74,6 +94,10 @@ def open_orders_per_day(spark: SparkSession, root: str) -> DataFrame:
     return build_open_orders_per_day(read_table(spark, root, "order_headers"))
 
 
+def customer_credit_peak(spark: SparkSession, root: str) -> DataFrame:
+    return build_customer_credit_peak(read_table(spark, root, "order_headers"))
+
+
 # ----------------------------------------------- reference SQL (DuckDB dialect)
 
 ORDER_DAY_EXPANSION_SQL = """
@@ -97,3 +121,15 @@ SELECT start + seq::INT AS day, count(DISTINCT sales_order_number) AS open_order
        coalesce(sum(total_due), 0)::DECIMAL(38,4) AS total_due
 FROM d GROUP BY 1
 """
+
+CUSTOMER_CREDIT_PEAK_SQL = """
+WITH d AS (
+    SELECT customer_id, total_due, order_date::DATE + unnest(range(0, greatest(coalesce(
+               date_diff('day', order_date::DATE, due_date::DATE), 0), 0) + 1))::INT AS day
+    FROM (SELECT DISTINCT * FROM order_headers)
+), s AS (
+    SELECT customer_id, day, coalesce(sum(total_due), 0)::DECIMAL(38,4) AS due, count(*) AS n FROM d GROUP BY 1, 2
+)
+SELECT customer_id, due AS peak_due, day AS peak_day, n AS open_orders
+FROM s QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY due DESC, day) = 1
+"""

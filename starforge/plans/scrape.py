@@ -20,8 +20,11 @@ INDEX_SELECTORS = {
     "seasonSelector clearfix": "https://refs-a.example.test/referees/home.sd?tourn_id=",
     "data": "https://refs-b.example.test/referees/",
 }
-# Classes of the referee tables on season pages.
-REFEREE_TABLE_CLASSES = ["table referee", "standard_tabelle"]
+# Columns of each kind of referee table, from the first.
+REFEREE_LAYOUTS = {
+    "table referee": ["name", "origin", "games", "yellow_cards", "red_cards"],
+    "standard_tabelle": ["name", "born", "country", "games", "yellow_cards", "second_yellow_cards", "red_cards", "other"],
+}
 # The price list table id on price pages.
 PRICE_TABLE_ID = "dt-container"
 
@@ -40,7 +43,7 @@ def build_season_link_list(pages: DataFrame, selectors: dict[str, str] = INDEX_S
     )
 
 
-def build_referee_table_rows(pages: DataFrame, classes=REFEREE_TABLE_CLASSES) -> DataFrame:
+def build_referee_table_rows(pages: DataFrame, classes=tuple(REFEREE_LAYOUTS)) -> DataFrame:
     """Data cells of the first referee table of each page, header row skipped."""
     cells = table_cells(pages, "class", classes).filter(F.col("row_no") > 1)
     return cells.filter(~F.col("header")).select(
@@ -56,6 +59,28 @@ def build_referee_name_harvest(pages: DataFrame) -> DataFrame:
     return rows.filter(F.col("col_no") == 1).select(F.col("cell").alias("referee_name")).distinct()
 
 
+def build_referee_page_totals(pages: DataFrame) -> DataFrame:
+    """Games and cards per referee and kind of table, over the latest stored version of each linked page.
+
+    The kinds come from different sites that may cover the same games, so they are never added up.
+    """
+    links = build_season_link_list(pages).filter("stored").select("url").distinct()
+    latest = pages.join(links, "url", "left_semi").groupBy("url").agg(
+        F.max_by(F.struct("page_id", "html"), F.struct("fetched_at", "page_id")).alias("page")
+    ).select("page.*")
+    cells = table_cells(latest, "class", tuple(REFEREE_LAYOUTS)).filter((F.col("row_no") > 1) & ~F.col("header"))
+    named = F.coalesce(*[F.when(F.col("value") == kind, F.get(F.array(*map(F.lit, names)), F.col("col_no") - 1)) for kind, names in REFEREE_LAYOUTS.items()])
+    text = F.regexp_replace("cell", r"(?U)^\s+|\s+$", "")
+    counts = ["games", "yellow_cards", "second_yellow_cards", "red_cards"]
+    cell = lambda name: F.max(F.when(named == name, text))
+    number = lambda name: F.coalesce(F.when(cell(name).rlike(r"^[+-]?[0-9]+$"), cell(name).try_cast("long")), F.lit(0))
+    rows = cells.groupBy("page_id", "value", "row_no").agg(cell("name").alias("referee_name"), *[number(c).alias(c) for c in counts])
+    people = rows.filter((F.col("referee_name") != "") & (F.lower("referee_name") != "sum"))
+    return people.groupBy(F.col("value").alias("layout"), "referee_name").agg(
+        F.count_distinct("page_id").alias("pages"), *[F.sum(c).alias(c) for c in counts]
+    )
+
+
 def build_price_table(pages: DataFrame, table_id: str = PRICE_TABLE_ID, drop_cols: int = 1) -> DataFrame:
     """Price table cells named by their header, first ``drop_cols`` columns dropped.
 
@@ -88,5 +113,9 @@ def referee_name_harvest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def referee_page_totals(spark: SparkSession, root: str) -> DataFrame:
+    return build_referee_page_totals(read_table(spark, root, "web_pages"))
+
+
 def price_table(spark: SparkSession, root: str) -> DataFrame:
     return build_price_table(read_table(spark, root, "web_pages"))

@@ -15,7 +15,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 
-CELL_SCHEMA = "page_id long, row_no int, col_no int, cell string, header boolean"
+CELL_SCHEMA = "page_id long, row_no int, col_no int, cell string, header boolean, value string"
 OPTION_SCHEMA = "page_id long, div_class string, value string"
 
 
@@ -27,6 +27,7 @@ class _TableScanner(HTMLParser):
         self.attr, self.values = attr, set(values)
         self.depth = 0          # nesting depth of tables inside the chosen one
         self.done = False
+        self.value: str | None = None  # the attribute's value in the chosen table
         self.rows: list[list[tuple[str, bool]]] = []
         self.cell: list[str] | None = None
         self.cell_is_header = False
@@ -39,7 +40,7 @@ class _TableScanner(HTMLParser):
             if self.depth:
                 self.depth += 1
             elif dict(attrs).get(self.attr) in self.values:
-                self.depth = 1
+                self.depth, self.value = 1, dict(attrs)[self.attr]
             return
         if self.depth != 1:
             return
@@ -101,16 +102,16 @@ def _table_rows(html: str, attr: str, values: Sequence[str]):
     p.feed(html or "")
     p.close()
     p._close_cell()
-    return p.rows
+    return p.value, p.rows
 
 
 def table_cells(pages: DataFrame, attr: str, values: Sequence[str]) -> DataFrame:
     """Cells of the first table per page whose ``attr`` equals one of ``values``.
 
-    Returns ``(page_id, row_no, col_no, cell, header)`` with rows and columns
+    Returns ``(page_id, row_no, col_no, cell, header, value)`` with rows and columns
     numbered from 1 in document order.  Every ``tr`` counts as a row; ``td``
     cells and ``th`` cells are numbered separately and ``header`` tells them
-    apart.
+    apart.  ``value`` is that of the table's attribute.
     """
     values = list(values)
 
@@ -118,12 +119,13 @@ def table_cells(pages: DataFrame, attr: str, values: Sequence[str]) -> DataFrame
         for b in batches:
             out = []
             for pid, html in zip(b["page_id"], b["html"]):
-                for r, row in enumerate(_table_rows(html, attr, values), start=1):
+                value, rows = _table_rows(html, attr, values)
+                for r, row in enumerate(rows, start=1):
                     seen = {True: 0, False: 0}
                     for text, is_th in row:
                         seen[is_th] += 1
-                        out.append((pid, r, seen[is_th], text, is_th))
-            yield pd.DataFrame(out, columns=["page_id", "row_no", "col_no", "cell", "header"])
+                        out.append((pid, r, seen[is_th], text, is_th, value))
+            yield pd.DataFrame(out, columns=["page_id", "row_no", "col_no", "cell", "header", "value"])
 
     return pages.select("page_id", "html").mapInPandas(scan, CELL_SCHEMA)
 
