@@ -1,10 +1,13 @@
 """License notices in documents, found by diagonal voting.
 
 Every rolling ``GRAM``-word hash of every document is joined to the places where the notice
-templates have it.  A hit whose first word is the template's votes for a diagonal: its place
-in the document less its place in the template.  A notice that stands in a text puts its votes on
-one diagonal, or on neighbouring ones where words were added or left out.  Neighbours are merged, and a
-merged group counts when it covers ``COVERAGE`` of the template's word places.
+templates have it, and votes for a diagonal: its place in the document less its place in the template.
+A notice that stands in a text puts its votes on one diagonal, or on neighbouring ones where words were
+added or left out; neighbours are merged.
+
+Each merged group is then verified word by word.  Only hits whose words are equal count.  They must
+cover ``COVERAGE`` of the template's words, each counted once, and all of its telling words: those that
+set a license or a version apart from others.  So another version of a license is not taken for it.
 
 Beside that, fixed phrases are counted wherever their words stand in a row.  Words are runs of
 ASCII letters, digits and characters beyond ASCII, with ASCII case folded.
@@ -15,6 +18,7 @@ empty texts have no words.  Rows that share a key share their votes.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,18 +34,42 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a license, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Common notices, with the license each stands for.
+#: Common notices, short and in full, with the license each stands for.  Telling words stand between asterisks.
 TEMPLATES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("apache-2.0", "you may not use this file except in compliance with the License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("reserved", "All rights reserved. No part of this publication may be reproduced"),
+    ("apache-2.0", "Licensed under the *Apache* License, *Version 2.0*"),
+    ("apache-2.0", """Licensed under the *Apache* License, *Version 2.0* (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0. Unless required
+by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions
+and limitations under the License."""),
+    ("mit", "Released under the *MIT License*"),
+    ("mit", "Licensed under the *MIT License*"),
+    ("mit", """*Permission is hereby granted, free of charge, to any person obtaining a copy of this software* and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
+copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
+is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included
+in all copies or substantial portions of the Software."""),
+    ("gpl-3.0", "This work is licensed under the GNU *General Public License, version 3*"),
+    ("gpl-2.0", "This work is licensed under the GNU *General Public License, version 2*"),
+    ("gpl-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the *GNU General Public
+License* as published by the Free Software Foundation, either *version 3* of the License, or (at your option) any later version. This
+program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."""),
+    ("gpl-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the *GNU General Public
+License* as published by the Free Software Foundation; either *version 2* of the License, or (at your option) any later version. This
+program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."""),
+    ("cc-by-nc-4.0", "Licensed under *CC BY-NC 4.0*"),
+    ("cc-by-4.0", "Licensed under *CC BY 4.0*"),
+    ("cc-by-4.0", "This work is licensed under a *Creative Commons Attribution 4.0* International License"),
+    ("cc-by-nc-4.0", "This work is licensed under a *Creative Commons Attribution-NonCommercial 4.0* International License"),
+    ("bsd", """*Redistribution and use in source and binary forms, with or without modification, are permitted* provided that the
+following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution."""),
+    ("mpl-2.0", """This Source Code Form is subject to the terms of the *Mozilla Public License, v. 2.0*. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("reserved", "*All rights reserved. No part of this publication may be reproduced*"),
 ]
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -58,13 +86,18 @@ def _next(words: Column, at: Column, step: int) -> Column:
 
 
 def rolling_hashes(words: Column) -> Column:
-    """(word, hash of the words from it on) for each place where a whole gram begins."""
-    grams = F.transform(
-        words, lambda w, i: F.struct(w.alias("word"), F.xxhash64(w, *[_next(words, i, k) for k in range(1, GRAM)]).alias("hash"))
-    )
+    """(gram, its hash) for each place where a whole gram begins."""
+    gram = lambda w, i: F.concat_ws(" ", w, *[_next(words, i, k) for k in range(1, GRAM)])
+    grams = F.transform(words, lambda w, i: F.struct(gram(w, i).alias("gram"), F.xxhash64(gram(w, i)).alias("hash")))
     return F.slice(grams, F.lit(1), F.greatest(F.size(words) - (GRAM - 1), F.lit(0)))
 
 
+def _telling(notice: str) -> list[int]:
+    """The places of the words between asterisks."""
+    told = [(len(re.findall(WORD, part)), i % 2) for i, part in enumerate(notice.lower().split("*"))]
+    return [i for i, tells in enumerate(t for n, t in told for _ in range(n)) if tells]
+
+
 def phrase_places(words: Column, phrase: str) -> Column:
     """The word places where ``phrase`` stands; only texts that hold it are searched word by word."""
     parts = phrase.split(" ")
@@ -76,30 +109,33 @@ def phrase_places(words: Column, phrase: str) -> Column:
 
 def find_notices(docs: DataFrame, templates: list[tuple[str, str]], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Notices as ``(key, label, start, end, coverage)`` in word places, end exclusive."""
-    spark = docs.sparkSession
+    rows = [(i, label, notice, _telling(notice)) for i, (label, notice) in enumerate(templates)]
     known = (
-        spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, label string, notice string")
+        docs.sparkSession.createDataFrame(rows, "template int, label string, notice string, telling array<int>")
         .withColumn("words", words_of(F.col("notice")))
-        .select("template", "label", (F.size("words") - (GRAM - 1)).alias("places"), F.posexplode(rolling_hashes(F.col("words"))).alias("at", "t"))
-        .select("template", "label", "places", "at", F.col("t.word").alias("first"), F.col("t.hash").alias("hash"))
+        .select("template", "label", "telling", F.size("words").alias("size"), F.posexplode(rolling_hashes(F.col("words"))).alias("at", "t"))
+        .select("template", "label", "telling", "size", "at", F.col("t.gram").alias("expected"), F.col("t.hash").alias("hash"))
     )
     grams = (
         docs.select(F.col(key).alias("key"), words_of(F.col(text)).alias("words"))
         .select("key", F.posexplode(rolling_hashes(F.col("words"))).alias("place", "g"))
-        .select("key", "place", F.col("g.word").alias("word"), F.col("g.hash").alias("hash"))
+        .select("key", "place", F.col("g.gram").alias("gram"), F.col("g.hash").alias("hash"))
     )
-    votes = grams.join(F.broadcast(known), "hash").filter(F.col("word") == F.col("first"))
-    diagonals = votes.groupBy("key", "template", "label", "places", (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count_distinct("at").alias("votes"), F.min("place").alias("start"), (F.max("place") + GRAM).alias("end")
+    votes = grams.join(F.broadcast(known), "hash").filter(F.col("gram") == F.col("expected"))
+    # A diagonal has at most as many votes as its template has words.
+    diagonals = votes.groupBy("key", "template", "label", "telling", "size", (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.collect_set("at").alias("hits"), F.min("place").alias("start"), (F.max("place") + GRAM).alias("end")
     )
     order = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT, F.lit(True)).cast("int")
     merged = diagonals.withColumn("apart", apart).withColumn("group", F.sum("apart").over(order))
+    covered = F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_set("hits")), lambda i: F.sequence(i, i + (GRAM - 1)))))
     return (
-        merged.groupBy("key", "template", "label", "places", "group")
-        .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
-        .withColumn("coverage", F.least(F.col("votes") / F.col("places"), F.lit(1.0)))
-        .filter((F.col("coverage") >= COVERAGE) & (F.col("end") - F.col("start") <= F.col("places") * 2 + GRAM))
+        merged.groupBy("key", "template", "label", "telling", "size", "group")
+        .agg(covered.alias("covered"), F.min("start").alias("start"), F.max("end").alias("end"))
+        .withColumn("coverage", F.size("covered") / F.col("size"))
+        .filter((F.size(F.array_except("telling", "covered")) == 0) & (F.col("coverage") >= COVERAGE))
+        .filter(F.col("end") - F.col("start") <= F.col("size") * 2 + GRAM)
         .select("key", "label", "start", "end", "coverage")
     )
 
