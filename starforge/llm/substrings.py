@@ -29,6 +29,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +62,8 @@ class _Home:
     """The documents of one home in key order, a slice of text at a time."""
 
     def __init__(self, table: pa.Table):
-        self.table = table.sort_by([("key", "ascending"), ("text", "ascending")])
+        order = pc.sort_indices(table, sort_keys=[("key", "ascending"), ("text", "ascending")], null_placement="at_start")
+        self.table = table.take(order)
         self.keys = self.table.column("key").cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
 
     def slices(self):

@@ -11,8 +11,9 @@ of each class of up to ``SAMPLE_BYTES`` bytes.  A document's label says nothing
 its windows, so after the first epoch only its strongest window is trained.  The last step
 fits scores to probabilities, with the share of toxic documents among all labels.
 
-Null texts, and texts without words, score 0.  Without labels of both classes there is nothing
-to learn, which is an error.
+Null texts, and texts without words, score the share of toxic ones among their labelled like, or 0 if
+none is labelled.  Without labels of both classes there is nothing to learn, which is an error; only an
+empty table needs no labels.  Repeated rows are scored alike.
 """
 
 from __future__ import annotations
@@ -94,6 +95,7 @@ class Network:
             "bias": np.zeros((1, 1), np.float32),
         }
         self.scale, self.shift = 1.0, 0.0
+        self.wordless = 0.0  # the score of texts without words
 
     def vectors(self, inputs: _Inputs) -> np.ndarray:
         """One input vector for each distinct word."""
@@ -251,6 +253,8 @@ def _calibrate(net: Network, logits: np.ndarray, labels: np.ndarray, share: floa
 
 def fit_network(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Network:
     """Train on a bounded sample of ``docs`` whose ``labels`` are 0 or 1."""
+    if docs.isEmpty():
+        return Network()
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
     totals = {r.label: r["count"] for r in marked.groupBy("label").count().collect()}
     if len(totals) < 2:
@@ -266,8 +270,13 @@ def fit_network(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
         .select("key", "text", "label")
         .collect()
     )
+    if len({r.label for r in rows}) < 2:
+        raise ValueError("labelled documents of both classes are needed to learn toxicity")
     rows.sort(key=lambda r: (r.key, r.text))
-    return train([r.text for r in rows], np.array([r.label for r in rows]), totals[1] / (totals[0] + totals[1]))
+    net = train([r.text for r in rows], np.array([r.label for r in rows]), totals[1] / (totals[0] + totals[1]))
+    wordless = docs.filter(~F.coalesce(F.col(text).rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), F.lit(False)))
+    net.wordless = wordless.select(F.col(key).alias("key")).join(marked, "key").agg(F.avg("label")).first()[0] or 0.0
+    return net
 
 
 def score_texts(docs: DataFrame, text: str, net: Network, name: str = "score") -> DataFrame:
@@ -281,7 +290,7 @@ def score_texts(docs: DataFrame, text: str, net: Network, name: str = "score") -
                 inputs = _Inputs(find_words(data, offsets, ALPHANUMERIC, lower=True))
                 best, _ = shared.value.strongest(inputs, end - row)
                 made = _sigmoid(best.astype(float) * shared.value.scale + shared.value.shift)
-                made[~np.isfinite(best)] = 0.0
+                made[~np.isfinite(best)] = shared.value.wordless
                 part = batch.slice(row, end - row)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made)], [*batch.schema.names, name])
 

@@ -8,7 +8,8 @@ left at the boundary tie, and the smallest ids among them fill up.  Results are
 
 Every block of rows meets every block of queries in a task of its own, and sends ``k`` rows
 per query at most.  Vectors that are null or hold null or non-finite components take no part,
-and vectors of different lengths don't meet.  A component beyond 31 bits once quantised is an error.
+and vectors of different lengths don't meet.  Components may take 62 bits once quantised;
+scores are taken to fit 64.
 """
 
 from __future__ import annotations
@@ -107,7 +108,7 @@ def search_block(ids: np.ndarray, values: np.ndarray, queries: np.ndarray, vecto
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``(query_id, rank, key, score)``: the k best other rows for each row where ``queries`` holds."""
-    number = F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("int"))
+    number = F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE))
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = vectors.filter(F.col(key).isNotNull() & fine & (F.size(vector) > 0)).select(
         F.col(key).cast("long").alias("id"), F.size(vector).alias("size"), number.alias("v"), queries.alias("asks")
