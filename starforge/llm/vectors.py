@@ -6,8 +6,11 @@ adds slices with bitmap arithmetic, which leaves the scores of all rows as slice
 from the most significant slice down, rows are taken while at most ``k`` stand out; the rows
 left at the boundary tie, and the smallest ids among them fill up.  Results are exact.
 
-Every block of rows meets every block of queries in a task of its own, and sends ``k`` rows
-per query at most.  Vectors that are null or hold null or non-finite components take no part,
+Every block of rows meets every group of queries in a task of its own, and sends ``k`` rows
+per query at most.  Queries are copied for each block; rows only once in ``QUERIES`` queries.
+
+Rows that share an id are never neighbours of each other.  Each is a query of its own, unless the
+vectors are equal too, and a neighbour of others in its own right.  Vectors that are null or hold null or non-finite components take no part,
 and vectors of different lengths don't meet.  Components may take 62 bits once quantised;
 scores are taken to fit 64.
 """
@@ -23,7 +26,7 @@ from starforge.session import read_table
 
 SCALE = 256
 ROWS = 1 << 15
-QUERIES = 256
+QUERIES = 1 << 15
 
 
 def _slices(values: np.ndarray) -> np.ndarray:
@@ -78,14 +81,14 @@ def _top(total: dict[int, np.ndarray], rows: np.ndarray, k: int) -> np.ndarray:
 
 
 def search_block(ids: np.ndarray, values: np.ndarray, queries: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """(query id, row id, score) of each query's k best rows; ``ids`` ascend, a query's own id takes no part."""
+    """(query's place, row id, score) of each query's k best rows; ``ids`` ascend, a query's own id takes no part."""
     low = values.min(axis=0)
     slices = [_slices(values[:, d] - low[d]) for d in range(values.shape[1])]
     inverse = [~s for s in slices]
     full = np.zeros(slices[0].shape[1] * 64, bool)
     full[: len(ids)] = True
     out = []
-    for query, vector in zip(queries.tolist(), vectors.tolist()):
+    for number, (query, vector) in enumerate(zip(queries.tolist(), vectors.tolist())):
         base, columns = 0, {}
         for d, factor in enumerate(vector):
             # A negative factor adds the slices' complements: -u = ~u - (2**digits - 1).
@@ -102,7 +105,7 @@ def search_block(ids: np.ndarray, values: np.ndarray, queries: np.ndarray, vecto
         others[own[0] : own[1]] = False
         for row in _top(total, np.packbits(others, bitorder="little").view(np.uint64), k).tolist():
             score = base + sum(1 << p for p, bits in total.items() if int(bits[row >> 6]) >> (row & 63) & 1)
-            out.append((query, int(ids[row]), score))
+            out.append((number, int(ids[row]), score))
     return out
 
 
@@ -118,21 +121,21 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, key: str = "vec_id"
     deal = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     rows = usable.select("size", deal(blocks, 1).alias("block"), each(groups).alias("group"), "id", "v")
-    asked = usable.filter("asks").select("size", each(blocks).alias("block"), deal(groups, 2).alias("group"), "id", "v")
+    asked = usable.filter("asks").dropDuplicates(["id", "v"]).select("size", each(blocks).alias("block"), deal(groups, 2).alias("group"), "id", "v", F.xxhash64("v").alias("copy"))
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        table = table.sort_by("id")
         flat = table.column("v").combine_chunks().flatten().to_numpy().astype(np.int64)
         return table.column("id").to_numpy(), flat.reshape(table.num_rows, -1)
 
     def search(table: pa.Table, wanted: pa.Table) -> pa.Table:
-        found = search_block(*matrix(table), *matrix(wanted), k) if table.num_rows and wanted.num_rows else []
-        ids = np.array(found, np.int64).reshape(-1, 3)
-        return pa.table({"query_id": ids[:, 0], "id": ids[:, 1], "score": ids[:, 2]})
+        found = search_block(*matrix(table.sort_by("id")), *matrix(wanted), k) if table.num_rows and wanted.num_rows else []
+        best = np.array(found, np.int64).reshape(-1, 3)
+        asks = wanted.select(["id", "copy"]).take(pa.array(best[:, 0]))
+        return pa.table({"query_id": asks["id"], "copy": asks["copy"], "id": best[:, 1], "score": best[:, 2]})
 
     cells = ["size", "block", "group"]
-    found = rows.groupBy(*cells).cogroup(asked.groupBy(*cells)).applyInArrow(search, "query_id long, id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    found = rows.groupBy(*cells).cogroup(asked.groupBy(*cells)).applyInArrow(search, "query_id long, copy long, id long, score long")
+    order = Window.partitionBy("query_id", "copy").orderBy(F.desc("score"), "id")
     return (
         found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
         .select("query_id", "rank", F.col("id").alias(key), "score")

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from starforge.llm.mixing import mix_sources, pareto_mix
 from starforge.llm.substrings import repeated_words
 from starforge.llm.toxicity import fit_network, score_texts
 from starforge.llm.vectors import nearest
@@ -42,3 +43,28 @@ def test_large_components_are_compared_exactly(spark):
     for query in range(3):
         best = sorted((-sum(a * b for a, b in zip(whole[query], whole[i])), i) for i in whole if i != query)[:2]
         assert sorted((-r.score, r.vec_id) for r in found if r.query_id == query) == best
+
+
+def test_rows_that_share_an_id_search_for_themselves(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0]), (1, [2.0, 0.0]), (2, [0.0, 3.0]), (2, [1.0, 1.0]), (3, [1.0, 2.0])]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=2).collect()
+    assert sorted((r["rank"], r.vec_id, r.score >> 16) for r in found) == [(1, 1, 2), (1, 2, 3), (2, 2, 1), (2, 3, 2)]
+
+
+def test_a_mix_with_repeated_keys_stays_on_target(spark):
+    rng = random.Random(6)
+    rows = [(i % 7 if i % 9 else None, "w{} ".format(i) * rng.randint(1, 40), "abc"[i % 3], i) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, `size` int")
+    found = pareto_mix(docs).collect()
+    assert len(found) == len(rows)
+    for source in "abc":
+        of = [r for r in found if r.source == source]
+        assert abs(sum(r.copies * r["size"] for r in of) - of[0].target) <= 1
+    mixed = mix_sources(docs)
+    assert mixed.columns == docs.columns
+    assert mixed.count() == sum(r.copies for r in found)
+
+
+def test_no_documents_make_no_mix(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert pareto_mix(docs).count() == 0 and mix_sources(docs).count() == 0
