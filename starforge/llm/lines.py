@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.skew import join_facts
 from starforge.llm.words import text_slices
 from starforge.session import read_table, run_dir
 
@@ -103,7 +104,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     seen = spark.read.parquet(stored)
     place = F.struct("row", "start")
     repeated = seen.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("first")).filter("times > 1")
-    places = seen.join(repeated.select("hash", "first"), "hash").withColumn("is_first", place == F.col("first"))
+    places = join_facts(seen, repeated.select("hash", "first"), "hash", place).withColumn("is_first", place == F.col("first"))
 
     listed = places.groupBy("row").agg(F.collect_list(F.struct("start", "stop", "hash")).alias("chunks"))
     contents = rows.join(listed, "row").select("text", "chunks").mapInArrow(_contents, "hash binary, content binary")

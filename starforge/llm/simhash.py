@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.skew import join_facts
 from starforge.llm.words import NOT_SPACE, find_words, text_slices
 from starforge.operators.graph import connected_components
 from starforge.session import materialize, read_table
@@ -280,8 +281,10 @@ def near_duplicates(
         joined.join(nodes, "fingerprint")
         .select("fingerprint", "component", "least")
     )
-    first = least.groupBy("component").agg(F.min("least").alias("component_id"))
-    labels = least.join(first, "component").select("fingerprint", "component_id")
+    # A component of one fingerprint needs no further look: its least key is known.
+    first = least.groupBy("component").agg(F.min("least").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    known = join_facts(least, first.select("component", "first"), "component", F.col("fingerprint"), "left")
+    labels = known.select("fingerprint", F.when(F.col("first").isNull(), F.col("least")).otherwise(F.col("first")).alias("component_id"))
     return made.join(labels, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
