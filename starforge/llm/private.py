@@ -153,7 +153,7 @@ def _marked(kind: str, s: Column) -> Column:
     return (
         before.rlike(CALLED) | value.rlike(NATIONAL)
         | (value.rlike(r"^[0-9]+(\.[0-9]+){3}$") & _valid("ip", value))
-        | (value.rlike("^[0-9]([ -]?[0-9])+$") & _valid("card", value))
+        | (value.rlike("^[0-9](?:[ -]?[0-9])++$") & _valid("card", value))
         | (before.endswith("+") & _valid("phone", value))
     )
 

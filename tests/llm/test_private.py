@@ -6,7 +6,9 @@ import random
 import re
 import time
 
-from starforge.llm.private import find_private, set_threshold
+from pyspark.sql import functions as F
+
+from starforge.llm.private import candidates, find_private, set_threshold
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -80,3 +82,9 @@ def test_very_many_numbers_in_one_text(spark):
 
 def test_no_documents_hold_nothing(spark):
     assert find_private(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_number_of_any_length_is_read(spark):
+    texts = ["7" * 20_000, "7 " * 20_000]  # made up for the test
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(candidates(F.col("text")).alias("found")).collect()
+    assert sorted((c.start, c.end, c.marked) for r in found for c in r.found) == [(0, 20_000, False), (0, 39_999, False)]
