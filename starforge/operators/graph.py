@@ -87,6 +87,10 @@ def pagerank(
     evenly over its out-edges, and a node without out-edges spreads its
     share evenly over all ``N`` nodes.  Iterates until the L1 change is
     below ``tol``.  Returns ``(node, rank)``.
+
+    Nodes without out-edges give nothing along edges, and what they spread is
+    what the others lack to a sum of 1.  So the rounds move only numbered
+    links between nodes with out-edges; a last round ranks every node.
     """
     e = materialize(
         edges.select(F.col(src).alias("s"), F.col(dst).alias("d"))
@@ -99,39 +103,41 @@ def pagerank(
         .union(e.select(F.col("d").alias("n")))
         .filter(F.col("n").isNotNull())
         .distinct()
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    n = max(all_nodes.count(), 1)
+
+    def numbered(end: str) -> DataFrame:
+        return all_nodes.select(F.col("n").alias(end), F.col("id").alias(end + "_id"))
+
+    links = materialize(
+        e.join(numbered("s"), "s").join(numbered("d"), "d").select(F.col("s_id").alias("s"), F.col("d_id").alias("d"))
     )
-    n = all_nodes.count()
-    out_deg = e.groupBy("s").agg(F.count(F.lit(1)).alias("deg"))
-    weights = materialize(e.join(out_deg, "s").select("s", "d", (1.0 / F.col("deg")).alias("w")))
-    has_out = out_deg.select(F.col("s").alias("n"), F.lit(True).alias("has_out"))
     ranks = materialize(
-        all_nodes.join(has_out, "n", "left").select(
-            "n", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("r")
-        )
+        links.groupBy(F.col("s").alias("id")).agg(F.count(F.lit(1)).alias("deg")).withColumn("r", F.lit(1.0 / n))
     )
-    dangling = ranks.filter(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        base = (1.0 - damping) / n + damping * dangling / n
+    inner = materialize(links.join(ranks.select(F.col("id").alias("d")), "d", "left_semi").select("s", "d"))
+
+    def passed_on(to: DataFrame, along: DataFrame, held: float) -> DataFrame:
+        """``to`` with the rank ``new`` that its nodes get; ``held`` is the sum of ``ranks``."""
         flow = (
-            weights.join(ranks.select(F.col("n").alias("s"), "r"), "s")
-            .groupBy(F.col("d").alias("n"))
-            .agg(F.sum(F.col("r") * F.col("w")).alias("inflow"))
+            along.join(ranks.select(F.col("id").alias("s"), (F.col("r") / F.col("deg")).alias("share")), "s")
+            .groupBy(F.col("d").alias("id"))
+            .agg(F.sum("share").alias("inflow"))
         )
-        nxt = materialize(
-            ranks.join(flow, "n", "left").select(
-                "n", "has_out",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("r"),
-                F.col("r").alias("prev"),
-            )
+        base = (1.0 - damping * held) / n
+        return to.join(flow, "id", "left").withColumn(
+            "new", F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
         )
-        stats = nxt.agg(
-            F.sum(F.abs(F.col("r") - F.col("prev"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("r"))).alias("dangling"),
-        ).first()
-        ranks = nxt.drop("prev")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+
+    held = ranks.agg(F.sum("r")).first()[0] or 0.0
+    for _ in range(max_rounds):
+        nxt = materialize(passed_on(ranks, inner, held).select("id", "deg", F.col("new").alias("r"), F.col("r").alias("prev")))
+        stats = nxt.agg(F.sum(F.abs(F.col("r") - F.col("prev"))).alias("delta"), F.sum("r").alias("held")).first()
+        ranks, held = nxt.drop("prev"), stats["held"] or 0.0
+        # The last round changes all ranks by less than twice this.
+        if (stats["delta"] or 0.0) < tol / 2:
             break
     else:
         raise RuntimeError("ranks did not converge in {} rounds".format(max_rounds))
-    return ranks.select(F.col("n").alias(node), F.col("r").alias("rank"))
+    return passed_on(all_nodes, links, held).select(F.col("n").alias(node), F.col("new").alias("rank"))

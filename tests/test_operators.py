@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.operators import graph
 from starforge.operators.graph import connected_components, pagerank
 from starforge.operators.keys import assign_surrogate_keys, global_row_number
 from starforge.operators.merge import (
@@ -146,3 +147,12 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for i in nodes:
         assert got[i] == pytest.approx(r[i], abs=1e-8)
+
+
+def test_pagerank_rounds_hold_only_nodes_with_out_edges(spark, monkeypatch):
+    kept, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c"), ("b", "d"), ("b", "e")], "src string, dst string")
+    got = pagerank(edges.select(F.col("src").alias("id")), edges, "id", "src", "dst", tol=0.05).collect()
+    assert sorted(r.id for r in got) == list("abcde") and sum(r.rank for r in got) == pytest.approx(1.0)
+    assert kept[-1].count() == 2
