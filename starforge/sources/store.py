@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BUCKETS = 64
-_BUCKET = "__bucket"
+BUCKET = "__bucket"
 
 
 class TableStore:
@@ -109,16 +109,25 @@ class TableStore:
         """The buckets of ``name`` that rows with the keys of ``rows`` are in."""
         return [r[0] for r in rows.select(self.bucket(name)).distinct().collect()]
 
+    def deal(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` with their bucket in the column ``BUCKET``, each bucket's rows in one partition.
+
+        What ``combine`` groups by ``BUCKET`` and the keys then moves once, for the grouping and the write alike.
+        """
+        return rows.withColumn(BUCKET, self.bucket(name)).repartition(BUCKET)
+
     def _land(self, name: str, rows: DataFrame, keys: list[str], buckets: int) -> list[dict]:
-        """Write rows to a folder that no version names yet."""
+        """Write rows to a folder that no version names yet; rows that hold ``BUCKET`` are dealt already."""
         path = "{}/data/{}".format(name, uuid.uuid4().hex)
         if not keys:
             rows.write.parquet(self.root + "/" + path)
             return [{"path": path, "bucket": None}]
-        # Rebalancing brings a bucket's rows together and still splits a large bucket.
-        dealt = rows.withColumn(_BUCKET, self._bucket(keys, buckets)).hint("rebalance", _BUCKET)
-        dealt.write.partitionBy(_BUCKET).parquet(self.root + "/" + path)
-        made = [n for n in self._names(self.root + "/" + path) if n.startswith(_BUCKET + "=")]
+        dealt = rows
+        if BUCKET not in rows.columns:
+            # Rebalancing brings a bucket's rows together and still splits a large bucket.
+            dealt = rows.withColumn(BUCKET, self._bucket(keys, buckets)).hint("rebalance", BUCKET)
+        dealt.write.partitionBy(BUCKET).parquet(self.root + "/" + path)
+        made = [n for n in self._names(self.root + "/" + path) if n.startswith(BUCKET + "=")]
         return [{"path": path + "/" + n, "bucket": int(n.split("=")[1])} for n in made]
 
     def write(

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from starforge.plans.crime import parse_street_lines
 from starforge.plans.matches import build_team_name_conformance, conform_matches, latest_versions
 from starforge.plans.persons import KEY, last_applied, store_persons, upsert_rows
-from starforge.sources.store import TableStore
+from starforge.sources.store import BUCKET, TableStore
 
 EPOCH = "epoch"
 
@@ -62,16 +62,17 @@ def review_upsert_handler(store: TableStore, order: str, table: str = "reviews")
     """Keep one current version per review id: most useful, later arrival on ties."""
 
     def best(rows: DataFrame) -> DataFrame:
-        cols = [c for c in rows.columns if c not in ("review_id", "useful", order)]
-        return rows.groupBy("review_id").agg(
+        keys = [c for c in (BUCKET, "review_id") if c in rows.columns]
+        cols = [c for c in rows.columns if c not in (*keys, "useful", order)]
+        return rows.groupBy(*keys).agg(
             F.max(F.struct("useful", order, *cols)).alias("__v")
-        ).select("review_id", "__v.*").select(*rows.columns)
+        ).select(*keys, "__v.*").select(*rows.columns)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if _already_done(store, table, epoch):
             return
         if store.exists(table):
-            store.merge(table, batch, lambda old, new: best(old.unionByName(new)), {EPOCH: epoch})
+            store.merge(table, batch, lambda old, new: best(store.deal(table, old.unionByName(new))), {EPOCH: epoch})
         else:
             store.write(table, best(batch), {EPOCH: epoch}, keys=["review_id"])
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.merge import merge_upsert
-from starforge.sources.store import TableStore
+from starforge.sources.store import BUCKET, TableStore
 
 
 @pytest.fixture
@@ -69,3 +69,18 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, store):
     assert rows(store.write("t", store.read("t").filter("id > 7"))) == [(8,), (9,)]
     assert rows(store.write("t", store.read("t").limit(0), keys=["id"])) == []
     assert store.read("missing") is None and store.meta("missing") == {}
+
+
+def test_dealt_rows_are_grouped_and_written_without_moving_again(spark, store):
+    store.write("t", spark.range(50).withColumn("n", F.lit(1)), keys=["id"], buckets=4)
+    plans = []
+
+    def add(old, new):
+        both = store.deal("t", old.unionByName(new)).groupBy(BUCKET, "id").agg(F.sum("n").cast("int").alias("n"))
+        plans.append(both._jdf.queryExecution().sparkPlan().toString() + both._jdf.queryExecution().executedPlan().toString())
+        return both.select("id", "n", BUCKET)
+
+    merged = store.merge("t", spark.range(40, 60).withColumn("n", F.lit(1)), add)
+    assert merged.columns == ["id", "n"]
+    assert rows(merged) == sorted([(i, 2 if 40 <= i < 50 else 1) for i in range(60)], key=repr)
+    assert plans[0].split("AdaptiveSparkPlan")[-1].count("Exchange hashpartitioning") == 1
