@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 BUCKETS = 64
 BUCKET = "__bucket"
+BUCKET_BYTES = 16 << 20
 
 
 class TableStore:
@@ -105,6 +106,12 @@ class TableStore:
         record = self.record(name)
         return self._bucket(record["keys"], record["buckets"])
 
+    def buckets_for(self, name: str) -> int:
+        """How many buckets suit the stored size of ``name``: each costs a file and a listing in every merge."""
+        paths = [self._Path(self.root + "/" + f["path"]) for f in self.record(name)["folders"]]
+        size = sum(self._fs.getContentSummary(p).getLength() for p in paths)
+        return min(BUCKETS, 1 + size // BUCKET_BYTES)
+
     def buckets_of(self, name: str, rows: DataFrame) -> list[int]:
         """The buckets of ``name`` that rows with the keys of ``rows`` are in."""
         return [r[0] for r in rows.select(self.bucket(name)).distinct().collect()]
@@ -152,13 +159,16 @@ class TableStore:
         return self._publish(name, {**record, "meta": {**record["meta"], **(meta or {})}})
 
     def merge(
-        self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], meta: dict | None = None
+        self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], meta: dict | None = None,
+        touched: list[int] | None = None,
     ) -> DataFrame:
         """Replace the buckets that hold the keys of ``changes`` by ``combine(their rows, changes)``.
 
-        The result of ``combine`` must keep to those buckets, as rows of the same keys do.
+        The result of ``combine`` must keep to those buckets, as rows of the same keys do.  ``touched`` names
+        them where the caller has looked them up already.
         """
-        record, touched = self.record(name), self.buckets_of(name, changes)
+        record = self.record(name)
+        touched = self.buckets_of(name, changes) if touched is None else touched
         if touched:
             rows = combine(self.read(name, touched), changes)
             kept = [f for f in record["folders"] if f["bucket"] not in touched]

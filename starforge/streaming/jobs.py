@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from starforge.plans.crime import parse_street_lines
 from starforge.plans.matches import build_team_name_conformance, conform_matches, latest_versions
-from starforge.plans.persons import KEY, last_applied, store_persons, upsert_rows
+from starforge.plans.persons import KEY, PERSON_COLUMNS, last_applied, upsert_rows
 from starforge.sources.store import BUCKET, TableStore
 
 EPOCH = "epoch"
@@ -168,20 +168,26 @@ def person_batch_handler(store: TableStore):
     Changes are stored first and applied as a set, so a batch that arrives in several
     micro-batches is still judged and applied as one, and a stop between two writes loses nothing.
     """
+    before = "persons_before_stream"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if _already_done(store, "persons", epoch):
             return
-        if not store.exists("persons_before_stream"):
-            first = store_persons(store, store.read("persons"))
-            store.write("persons_before_stream", first, keys=[KEY])
+        if not store.exists(before):
+            first = store.read("persons").select(*PERSON_COLUMNS)
+            store.write(before, first, keys=[KEY], buckets=store.buckets_for("persons"))
         if not _already_done(store, "person_change_log", epoch):
             store.append("person_change_log", batch, {EPOCH: epoch})
         log = store.read("person_change_log")
+        if EPOCH not in store.meta("persons"):
+            # The first micro-batch cuts the master into the same buckets as its first state.
+            rows = upsert_rows(store.read(before), last_applied(log))
+            store.write("persons", rows, {EPOCH: epoch}, keys=[KEY], buckets=store.record(before)["buckets"])
+            return
         # A late row can turn a whole batch down, so all persons of the batches at hand are looked at again.
         moved = log.join(batch.select("batch_id").distinct(), "batch_id", "left_semi").filter(F.col(KEY).isNotNull())
         touched = store.buckets_of("persons", moved)
         last = last_applied(log).filter(store.bucket("persons").isin(touched))
-        store.merge("persons", moved, lambda *_: upsert_rows(store.read("persons_before_stream", touched), last), {EPOCH: epoch})
+        store.merge("persons", moved, lambda *_: upsert_rows(store.read(before, touched), last), {EPOCH: epoch}, touched)
 
     return handle

@@ -47,6 +47,17 @@ def test_a_change_batch_split_over_two_deliveries_is_applied_whole(spark):
     assert sorted(r.business_entity_id for r in store.read("persons").collect()) == [1, 2, 3]
 
 
+def test_a_small_person_master_is_kept_in_one_file_folder(spark):
+    store = TableStore(spark, run_dir(spark, "test-persons"))
+    store.write("persons", spark.createDataFrame([(*person(n, "Ada"), None) for n in range(200)], PERSON + ", modified_date timestamp_ntz"))
+    handle = person_batch_handler(store)
+    for epoch in (0, 1):
+        rows = [(epoch, None, *person(n, "Bo")) for n in range(epoch, 200, 2)]
+        handle(spark.createDataFrame(rows, "batch_id long, sent_at timestamp_ntz, " + PERSON), epoch)
+        assert len(store.record("persons")["folders"]) == 1
+    assert [tuple(r) for r in store.read("persons").groupBy("first_name").count().collect()] == [("Bo", 200)]
+
+
 def test_a_review_is_counted_once_however_often_it_arrives(spark):
     store = TableStore(spark, run_dir(spark, "test-counts"))
     rows = spark.createDataFrame([("r1", "b", "2020-01-02 00:00:00", 4.0, 1), ("r2", "b", "2020-01-02 00:00:00", 2.0, 2)],
