@@ -23,3 +23,16 @@ def test_star_model_held_out_accuracy(spark, data_dir):
     mae = joined.agg(F.avg(F.abs(F.col("predicted") - F.col("stars")))).first()[0]
     assert acc >= majority + 0.10, (acc, majority)
     assert mae < 1.0
+
+
+def test_training_texts_are_cut_into_terms_once(spark, data_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "reviews.parquet"))
+    reviews.build_review_star_model(rows.withColumn("text", seen("text")), reviews.held_out())
+    assert 0 < read.value <= rows.count()
