op9_license_scan: split texts between words and slice grams out of them

Symptom: The license scan spent most of its CPU on cutting texts into words and on building each three-word gram.
Evidence: On 0.10 GB of documents it took 764 seconds of JVM CPU a GB; matching words one by one took over three times as long as splitting, and every gram was joined into a text twice, outside generated code.
Fix: Texts are split at the characters between words, and grams are taken as slices of the word list, then hashed and joined as before. Results are the same.
Effect: at 0.6 GB of input CPU 842 -> 388 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6696 -> 2264 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 105 -> 29 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 363 -> 235 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -29,7 +29,8 @@ from starforge.session import read_table
 GRAM = 3
 COVERAGE = 0.6
 DRIFT = 2  # places by which neighbouring diagonals may differ
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+APART = r"\x00-\x2F\x3A-\x60\x7B-\x7F"  # characters between words, once ASCII case is folded
+WORD = "[^" + APART + "]+"
 
 #: Phrases that name a license, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -76,8 +77,11 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text; none for null."""
-    found = F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit("(" + WORD + ")"), F.lit(1))
+    """The words of a text; none for null.
+
+    Splitting between words takes a fraction of the time of ``regexp_extract_all``.
+    """
+    found = F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), "[" + APART + "]+"), "")
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
@@ -85,11 +89,10 @@ def _next(words: Column, at: Column, step: int) -> Column:
     return F.get(words, at + F.lit(step))
 
 
-def rolling_hashes(words: Column) -> Column:
-    """(gram, its hash) for each place where a whole gram begins."""
-    gram = lambda w, i: F.concat_ws(" ", w, *[_next(words, i, k) for k in range(1, GRAM)])
-    grams = F.transform(words, lambda w, i: F.struct(gram(w, i).alias("gram"), F.xxhash64(gram(w, i)).alias("hash")))
-    return F.slice(grams, F.lit(1), F.greatest(F.size(words) - (GRAM - 1), F.lit(0)))
+def grams_of(words: Column) -> Column:
+    """The words of the gram that begins at each place, as long as it is whole."""
+    whole = F.greatest(F.size(words) - (GRAM - 1), F.lit(0))
+    return F.arrays_zip(*[F.slice(words, F.lit(k + 1), whole) for k in range(GRAM)])
 
 
 def _telling(notice: str) -> list[int]:
@@ -113,15 +116,15 @@ def find_notices(docs: DataFrame, templates: list[tuple[str, str]], key: str = "
     known = (
         docs.sparkSession.createDataFrame(rows, "template int, label string, notice string, telling array<int>")
         .withColumn("words", words_of(F.col("notice")))
-        .select("template", "label", "telling", F.size("words").alias("size"), F.posexplode(rolling_hashes(F.col("words"))).alias("at", "t"))
-        .select("template", "label", "telling", "size", "at", F.col("t.gram").alias("expected"), F.col("t.hash").alias("hash"))
+        .select("template", "label", "telling", F.size("words").alias("size"), F.posexplode(grams_of(F.col("words"))).alias("at", "gram"))
+        .withColumn("hash", F.xxhash64("gram"))
     )
     grams = (
         docs.select(F.col(key).alias("key"), words_of(F.col(text)).alias("words"))
-        .select("key", F.posexplode(rolling_hashes(F.col("words"))).alias("place", "g"))
-        .select("key", "place", F.col("g.gram").alias("gram"), F.col("g.hash").alias("hash"))
+        .select("key", F.posexplode(grams_of(F.col("words"))).alias("place", "gram"))
+        .withColumn("hash", F.xxhash64("gram"))
     )
-    votes = grams.join(F.broadcast(known), "hash").filter(F.col("gram") == F.col("expected"))
+    votes = grams.join(F.broadcast(known), ["hash", "gram"])
     # A diagonal has at most as many votes as its template has words.
     diagonals = votes.groupBy("key", "template", "label", "telling", "size", (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.collect_set("at").alias("hits"), F.min("place").alias("start"), (F.max("place") + GRAM).alias("end")

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from starforge.llm.licenses import PHRASES, TEMPLATES, scan_licenses
+from starforge.llm.licenses import PHRASES, TEMPLATES, find_notices, scan_licenses
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -58,3 +58,19 @@ def test_phrase_places_equal_a_plain_search(spark):
         assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(own), len(found), min(places, default=None), max(places, default=None))
         assert r.base_labels == ",".join(sorted({label for _, label in found}))
     assert scan_licenses(rows.limit(0)).count() == 0
+
+
+def test_rows_of_one_id_share_their_votes(spark):
+    halves = ["Licensed under the Apache License", "a b c d License, Version 2.0"]
+    rows = [(i, t) for i in (1, None) for t in halves] + [(2, halves[0]), (3, halves[1]), (4, None), (5, ""), (None, None)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert all(r.labels == ("apache-2.0" if r.doc_id in (1, None) else "") for r in found)
+    assert sorted(r.n_words for r in found) == [0, 0, 0, 5, 5, 5, 8, 8, 8]
+
+
+def test_texts_are_split_once_and_between_words(spark):
+    docs = spark.createDataFrame([(1, "x")], "doc_id long, text string")
+    plan = find_notices(docs, TEMPLATES)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(translate(text") == 1
+    assert "regexp_extract_all" not in plan
