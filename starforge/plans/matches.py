match_stage_stream_clean: group stored match versions once and look buckets up once

Symptom: Each arriving batch of matches shuffled far more data than it brought.
Evidence: On 30,800 staged rows, 122.8 MB were written to shuffles in 238 stages. Stored versions, already one per match, were grouped again before cleaning, and each batch was grouped four times, three of them only to find its buckets.
Fix: Stored versions are cleaned without another grouping, and one look at the batch finds the buckets of both tables.
Effect: at 1 GB of input CPU 780 -> 708 s, shuffle 1.18 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 1396 -> 1126 s, shuffle 6.57 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.72 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 811 -> 712 s, shuffle 1.18 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -193,9 +193,12 @@ def clean_result_code(c) -> Column:
     return F.when(code.isin("H", "D", "A"), code)
 
 
-def conform_matches(stage: DataFrame, conformance: DataFrame) -> DataFrame:
-    """Typed, conformed, de-duplicated match rows, for reports that need no ``row_id``."""
-    rows = latest_versions(stage)
+def conform_matches(stage: DataFrame, conformance: DataFrame, date: str | None = None) -> DataFrame:
+    """Typed, conformed, de-duplicated match rows, for reports that need no ``row_id``.
+
+    Rows that went through ``latest_versions`` before are not grouped again: ``date`` names their parsed date.
+    """
+    rows = stage.withColumnRenamed(date, "__date") if date else latest_versions(stage)
     conf = conformance.select("raw_name", "team", "origin_location")
     home = conf.select(
         F.col("raw_name").alias("__hraw"), F.col("team").alias("__home"),

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starforge.functions.dates import parse_day_first_date
 from starforge.plans.crime import parse_street_lines
 from starforge.plans.matches import build_team_name_conformance, conform_matches, latest_versions
 from starforge.plans.persons import KEY, PERSON_COLUMNS, last_applied, upsert_rows
@@ -141,21 +142,23 @@ def match_clean_handler(store: TableStore, master: DataFrame):
         return latest_versions(rows.drop("match_day")).withColumnRenamed("__date", "match_day")
 
     def conformed(rows: DataFrame) -> DataFrame:
-        stage = rows.drop("match_day")
-        return conform_matches(stage, build_team_name_conformance(stage, master))
+        return conform_matches(rows, build_team_name_conformance(rows, master), "match_day")
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if _already_done(store, clean, epoch):
+            return
         new = versions(batch)
         if not store.exists(latest):
             store.write(latest, new, {EPOCH: epoch}, keys=["division", "match_day"])
-        elif not _already_done(store, latest, epoch):
-            store.merge(latest, new, lambda old, rows: versions(old.unionByName(rows)), {EPOCH: epoch})
-        if not store.exists(clean):
+        # The buckets are looked up once for both tables, from rows that need no grouping by match.
+        dated = batch.withColumn("match_day", parse_day_first_date("match_date")).filter(F.col("match_day").isNotNull())
+        touched = store.buckets_of(latest, dated)
+        if not _already_done(store, latest, epoch):
+            store.merge(latest, new, lambda old, rows: versions(old.unionByName(rows)), {EPOCH: epoch}, touched)
+        if store.exists(clean):
+            store.merge(clean, new, lambda *_: conformed(store.read(latest, touched)), {EPOCH: epoch}, touched)
+        else:
             store.write(clean, conformed(store.read(latest)), {EPOCH: epoch}, keys=["division", "match_date"])
-        elif not _already_done(store, clean, epoch):
-            touched = store.read(latest, store.buckets_of(latest, new))
-            days = new.select("division", F.col("match_day").alias("match_date"))
-            store.merge(clean, days, lambda *_: conformed(touched), {EPOCH: epoch})
 
     return handle
 
